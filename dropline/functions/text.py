@@ -91,6 +91,11 @@ def line_count(content) -> Column:
     return F.coalesce(crlf + lf + cr + tail, F.lit(0)).cast("long")
 
 
+def content_or_empty(content) -> Column:
+    """File bytes, with a missing (null) content read as zero bytes."""
+    return F.coalesce(_col(content), F.lit(b""))
+
+
 def is_valid_utf8(content) -> Column:
     """True when the bytes are well-formed UTF-8 (no overlong forms, surrogates or stray bytes)."""
     return F.is_valid_utf8(_col(content).cast("string"))

@@ -1,6 +1,7 @@
 """Remote directory listings: latest runs, changes between runs, stable and pending files.
 
-A listing *run* is one ``listing_id`` of one (host, remote_dir).  Runs are ordered by
+A listing *run* is one ``listing_id`` of one (host, remote_dir); runs are always keyed by
+all three, so an id reused by another directory never mixes two directories.  Runs are ordered by
 (listed_at, listing_id).  Run-level facts are computed on one row per run (a partial
 aggregate of the entries), so a large directory never puts its entries in one window.
 """
@@ -21,15 +22,17 @@ def runs(entries: DataFrame) -> DataFrame:
     return r.withColumn("recency", F.row_number().over(w))
 
 
+RUN = [*DIR, "listing_id"]
+
+
 def latest_runs(entries: DataFrame) -> DataFrame:
     """(host, remote_dir, listing_id) of each directory's most recent run."""
-    return runs(entries).where("recency = 1").select(*DIR, "listing_id")
+    return runs(entries).where("recency = 1").select(*RUN)
 
 
 def latest_listing(entries: DataFrame) -> DataFrame:
     """Every entry of each directory's most recent run, exactly as returned."""
-    latest = latest_runs(entries).select("listing_id")
-    return entries.join(latest, "listing_id", "left_semi").select(*DIR, "listing_id", "entry_name", "entry_type")
+    return entries.join(latest_runs(entries), RUN, "left_semi").select(*RUN, "entry_name", "entry_type")
 
 
 def _real_entries(entries: DataFrame) -> DataFrame:
@@ -43,15 +46,15 @@ def change_feed(entries: DataFrame) -> DataFrame:
     """NEW, GONE and CHANGED entries between each run and the run before it."""
     r = runs(entries)
     w = Window.partitionBy(*DIR).orderBy("listed_at", "listing_id")
-    pairs = r.select("listing_id", *DIR, F.lag("listing_id").over(w).alias("prev_listing_id")).where(
+    pairs = r.select(*RUN, F.lag("listing_id").over(w).alias("prev_listing_id")).where(
         F.col("prev_listing_id").isNotNull())
     ent = _real_entries(entries)
-    later = ent.join(pairs.select("listing_id", "prev_listing_id"), "listing_id")
-    earlier = ent.join(pairs.select(F.col("listing_id").alias("_next"), F.col("prev_listing_id").alias("listing_id")),
-                       "listing_id").select(F.col("_next").alias("listing_id"), "entry_name",
-                                            *[F.col(c).alias(f"_p_{c}") for c in ATTRS])
-    both = later.select("listing_id", "entry_name", *ATTRS, F.lit(True).alias("_in_new")).join(
-        earlier.withColumn("_in_old", F.lit(True)), ["listing_id", "entry_name"], "full")
+    later = ent.join(pairs, RUN)
+    earlier = ent.join(pairs.select(*DIR, F.col("listing_id").alias("_next"),
+                                    F.col("prev_listing_id").alias("listing_id")), RUN).select(
+        *DIR, F.col("_next").alias("listing_id"), "entry_name", *[F.col(c).alias(f"_p_{c}") for c in ATTRS])
+    both = later.select(*RUN, "entry_name", *ATTRS, F.lit(True).alias("_in_new")).join(
+        earlier.withColumn("_in_old", F.lit(True)), [*RUN, "entry_name"], "full")
     changed = None
     for c in ATTRS:
         diff = ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
@@ -59,17 +62,15 @@ def change_feed(entries: DataFrame) -> DataFrame:
     change = (F.when(F.col("_in_old").isNull(), F.lit("NEW"))
               .when(F.col("_in_new").isNull(), F.lit("GONE"))
               .when(changed, F.lit("CHANGED")))
-    dirs = r.select("listing_id", *DIR)
-    return both.select("listing_id", "entry_name", change.alias("change")).where(
-        F.col("change").isNotNull()).join(dirs, "listing_id").select(
-        "listing_id", *DIR, "entry_name", "change")
+    return both.select("listing_id", *DIR, "entry_name", change.alias("change")).where(
+        F.col("change").isNotNull())
 
 
 def stable_files(entries: DataFrame) -> DataFrame:
     """Files with equal non-null size and time in each directory's last two runs."""
     r = runs(entries).where("recency <= 2")
     ent = _real_entries(entries).where(F.col("entry_type") == "file").join(
-        r.select("listing_id", "recency"), "listing_id")
+        r.select(*RUN, "recency"), RUN)
     last = ent.where("recency = 1").select(*DIR, "entry_name", "size_bytes", "modified_at")
     prev = ent.where("recency = 2").select(*DIR, "entry_name", F.col("size_bytes").alias("_ps"),
                                            F.col("modified_at").alias("_pm"))
@@ -82,7 +83,7 @@ def stable_files(entries: DataFrame) -> DataFrame:
 def dir_usage(entries: DataFrame) -> DataFrame:
     """Per directory at its latest run: counts by type, file bytes and newest entry time."""
     latest = latest_runs(entries)
-    ent = _real_entries(entries).join(latest.select("listing_id"), "listing_id", "left_semi")
+    ent = _real_entries(entries).join(latest, RUN, "left_semi")
     agg = ent.groupBy(*DIR).agg(
         F.count(F.when(F.col("entry_type") == "file", F.lit(1))).alias("files"),
         F.count(F.when(F.col("entry_type") == "dir", F.lit(1))).alias("dirs"),
@@ -98,7 +99,6 @@ def pending_files(entries: DataFrame, drop_files: DataFrame, remote_dir: str = "
                   zone: str = "bank") -> DataFrame:
     """Files in each host's latest ``remote_dir`` run that no captured version in ``zone`` names."""
     e = entries.where(F.col("remote_dir") == remote_dir)
-    latest = latest_runs(e).select("listing_id")
-    files = _real_entries(e.join(latest, "listing_id", "left_semi")).where(F.col("entry_type") == "file")
+    files = _real_entries(e.join(latest_runs(e), RUN, "left_semi")).where(F.col("entry_type") == "file")
     local = drop_files.where(F.col("zone") == zone).select(F.col("file_name").alias("entry_name")).distinct()
     return files.join(local, "entry_name", "left_anti").select("host", "entry_name", "size_bytes", "modified_at")

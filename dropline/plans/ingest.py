@@ -48,10 +48,11 @@ def file_facts(drop_files: DataFrame) -> DataFrame:
     The bytes are reduced to two numbers in the scan's own task, so nothing heavy is
     shuffled by the jobs that follow.
     """
+    valid = T.is_valid_utf8(T.content_or_empty("content"))
     return drop_files.where(~F.col("is_dir")).select(
         "file_id", "zone", "file_name", "modified_at", "size_bytes",
-        F.when(T.is_valid_utf8("content"), T.line_count("content")).alias("line_count"),
-        F.coalesce(T.is_valid_utf8("content"), F.lit(True)).alias("valid_utf8"),
+        F.when(valid, T.line_count("content")).alias("line_count"),
+        valid.alias("valid_utf8"),
     )
 
 
