@@ -63,7 +63,12 @@ def route_facts(drop_files: DataFrame, events: DataFrame | None, routes: DataFra
     ``events`` supplies delete events for creation detection; with ``None`` every version
     after the first of its name counts as a modification.
     """
-    facts = file_facts(drop_files)
+    return decide(file_facts(drop_files), events, routes, bucket_seconds)
+
+
+def decide(facts: DataFrame, events: DataFrame | None, routes: DataFrame,
+           bucket_seconds: int = 3600) -> DataFrame:
+    """Publish decisions from light version facts (as made by :func:`file_facts`)."""
     deletes = delete_times(events) if events is not None else None
     chain = version_chain(facts, deletes, bucket_seconds)
     routed = chain.join(small_routes(routes), "zone")

@@ -10,16 +10,20 @@ from pathlib import Path
 
 import duckdb
 
-PLANS_DIR = Path(__file__).resolve().parent.parent / "dropline" / "plans"
+LIB_DIR = Path(__file__).resolve().parent.parent / "dropline"
+SQL_DIRS = [LIB_DIR / "plans", LIB_DIR / "streaming"]
 TABLES = ["drop_files", "fs_events", "ingest_routes", "remote_entries", "topic_messages", "orders", "documents"]
 
 
 def reference_sql(name: str) -> str:
-    return (PLANS_DIR / f"{name}.sql").read_text()
+    for d in SQL_DIRS:
+        if (d / f"{name}.sql").exists():
+            return (d / f"{name}.sql").read_text()
+    raise KeyError(name)
 
 
 def sql_names() -> list[str]:
-    return sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
+    return sorted(p.stem for d in SQL_DIRS for p in d.glob("*.sql"))
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
