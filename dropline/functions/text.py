@@ -53,19 +53,36 @@ def ends_with_break(text) -> Column:
     return (last == F.lit(b"\r")) | (last == F.lit(b"\n"))
 
 
+def without_final_break(text) -> Column:
+    """The text without one trailing CRLF, CR or LF (cut on bytes)."""
+    b = _col(text).cast("binary")
+    cut = (F.when(F.substring(b, -2, 2) == F.lit(b"\r\n"), F.lit(2))
+           .when(ends_with_break(b), F.lit(1))
+           .otherwise(F.lit(0)))
+    return F.substring(b, 1, F.octet_length(b) - cut).cast("string")
+
+
 def split_lines(text) -> Column:
     """array<string> of the lines of a BOM-free text, terminators removed.
 
     A final terminator adds no empty element and empty text gives an empty array.
-    Null text gives null.
+    Null text gives null.  The text is split once, after its final terminator is cut.
     """
     t = _col(text)
-    parts = F.split(t, LINE_BREAK, -1)
-    return (
-        F.when(t == "", F.array().cast("array<string>"))
-        .when(ends_with_break(t), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(
+        F.split(without_final_break(t), LINE_BREAK, -1))
+
+
+def explode_lines(df, keep, lines: Column, pos: str = "_pos", value: str = "value"):
+    """One row per element of ``lines``: ``keep`` columns, ``pos`` (from 0) and ``value``.
+
+    ``posexplode_outer`` plus a null filter is used instead of ``posexplode``: for the
+    latter the optimizer infers a ``size(lines) > 0`` filter and pushes it below earlier
+    exchanges, which would split every file twice.
+    """
+    exploded = df.select(*keep, lines.alias("_lines")).select(
+        *keep, F.posexplode_outer("_lines").alias(pos, value))
+    return exploded.where(F.col(pos).isNotNull())
 
 
 def _occurrences(text: Column, token: str) -> Column:

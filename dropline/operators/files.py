@@ -26,15 +26,14 @@ def valid_files(drop_files: DataFrame) -> DataFrame:
 def numbered_lines(drop_files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """(keep..., line_no, value): every line of every valid file version, numbered from 1."""
     body = T.split_lines(T.body_text("content"))
-    return (valid_files(drop_files)
-            .select(*keep, F.posexplode(body).alias("_pos", "value"))
+    return (T.explode_lines(valid_files(drop_files), keep, body)
             .select(*keep, (F.col("_pos") + 1).cast("long").alias("line_no"), "value"))
 
 
 def scanned_lines(drop_files: DataFrame, keep: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """(keep..., value): every line of every valid file version, in no particular order."""
     body = T.split_lines(T.body_text("content"))
-    return valid_files(drop_files).select(*keep, F.explode(body).alias("value"))
+    return T.explode_lines(valid_files(drop_files), keep, body).select(*keep, "value")
 
 
 def line_counts(drop_files: DataFrame) -> DataFrame:
@@ -58,9 +57,8 @@ def header_stamped(drop_files: DataFrame, size: int = T.HEADER_NAME_WIDTH) -> Da
     width = T.utf16_width("file_name")
     src = valid_files(drop_files).where(width <= F.lit(size))
     rows = src.select("file_id", T.pad_to_width("file_name", width, size).alias("_padded"),
-                      body.alias("_lines"))
-    rows = rows.select("file_id", "_padded", F.size("_lines").alias("_n"),
-                       F.posexplode("_lines").alias("_pos", "_line"))
+                      body.alias("_arr")).withColumn("_n", F.size("_arr"))
+    rows = T.explode_lines(rows, ["file_id", "_padded", "_n"], F.col("_arr"), value="_line")
     head = T.header_prefix(F.col("_n"), F.col("_padded"))
     return rows.select("file_id", (F.col("_pos") + 1).cast("long").alias("line_no"),
                        F.when(F.col("_pos") == 0, F.concat(head, F.col("_line")))

@@ -37,17 +37,27 @@ def encode_charset(text, charset) -> Column:
     return expr.when(cs.isin("WINDOWS-1252", "CP1252"), encode_cp1252(t))
 
 
+def _is_ascii(t: Column) -> Column:
+    """True for pure ASCII text (one byte per character), the common case for flat files."""
+    return F.octet_length(t) == F.char_length(t)
+
+
 def encode_cp1252(text) -> Column:
-    """windows-1252 bytes; each character it cannot represent becomes one '?' per code point."""
+    """windows-1252 bytes; each character it cannot represent becomes one '?' per code point.
+
+    ASCII text is already windows-1252 and skips the substitution.
+    """
     t = F.col(text) if isinstance(text, str) else text
     substituted = F.regexp_replace(t, _NOT_CP1252, "?")
-    return F.encode(F.translate(substituted, _CP1252_SPECIALS, _CP1252_AS_LATIN1), "ISO-8859-1")
+    legacy = F.encode(F.translate(substituted, _CP1252_SPECIALS, _CP1252_AS_LATIN1), "ISO-8859-1")
+    return F.when(_is_ascii(t), t.cast("binary")).otherwise(legacy)
 
 
 def cp1252_replacements(text) -> Column:
     """Number of code points windows-1252 cannot represent."""
     t = F.col(text) if isinstance(text, str) else text
-    return (F.char_length(t) - F.char_length(F.regexp_replace(t, _NOT_CP1252, ""))).cast("int")
+    slow = F.char_length(t) - F.char_length(F.regexp_replace(t, _NOT_CP1252, ""))
+    return F.when(_is_ascii(t), F.lit(0)).otherwise(slow).cast("int")
 
 
 def route_versions(files: DataFrame, routes: DataFrame) -> DataFrame:

@@ -36,10 +36,25 @@ FACT_COLUMNS = [
 MAX_ROUTES = 10_000
 
 
+ROUTE_COLUMNS = ["route", "zone", "topic", "stamp_header", "replay_on_modify", "name_width", "charset"]
+
+
 def small_routes(routes: DataFrame) -> DataFrame:
     """The routes table, broadcast after checking it is a small configuration table."""
-    return checked_broadcast(routes.select("route", "zone", "topic", "stamp_header", "replay_on_modify",
-                                           "name_width", "charset"), MAX_ROUTES, materialize=False)
+    return checked_broadcast(routes.select(*ROUTE_COLUMNS), MAX_ROUTES, materialize=False)
+
+
+def checked_routes(routes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(routes ready to join, zones they watch) from one bounded read of the routes table.
+
+    The zones prune the drop_files scan to the folders that have a route.  The routes are
+    broadcast only when the read proved they are a small table; otherwise they join by
+    shuffle like any other table.
+    """
+    rows = routes.select("zone").limit(MAX_ROUTES + 1).collect()
+    zones = sorted({r["zone"] for r in rows})
+    chosen = routes.select(*ROUTE_COLUMNS)
+    return (F.broadcast(chosen) if len(rows) <= MAX_ROUTES else chosen), zones
 
 
 def file_facts(drop_files: DataFrame) -> DataFrame:
@@ -61,7 +76,8 @@ def route_facts(drop_files: DataFrame, events: DataFrame | None, routes: DataFra
     """One row per (route, version captured in the route's zone) with the publish decision.
 
     ``events`` supplies delete events for creation detection; with ``None`` every version
-    after the first of its name counts as a modification.
+    after the first of its name counts as a modification.  ``routes`` is joined as given
+    (see :func:`checked_routes`).
     """
     return decide(file_facts(drop_files), events, routes, bucket_seconds)
 
@@ -71,7 +87,7 @@ def decide(facts: DataFrame, events: DataFrame | None, routes: DataFrame,
     """Publish decisions from light version facts (as made by :func:`file_facts`)."""
     deletes = delete_times(events) if events is not None else None
     chain = version_chain(facts, deletes, bucket_seconds)
-    routed = chain.join(small_routes(routes), "zone")
+    routed = chain.join(routes.select(*ROUTE_COLUMNS), "zone")
     kind = F.when(F.col("is_creation"), F.lit("CREATE")).otherwise(F.lit("MODIFY"))
     units = T.utf16_width(F.col("file_name"))
     reject = (F.when(units > F.col("name_width"), F.lit("name_too_long"))
@@ -113,10 +129,10 @@ def explode_lines(with_content: DataFrame, keep: list[str]) -> DataFrame:
     no shuffle and cannot depend on how files are spread over tasks.
     """
     body = T.split_lines(T.body_text("content"))
-    return with_content.select(*keep, body.alias("_lines")).select(
-        *keep, F.size("_lines").cast("long").alias("n_lines"),
-        F.posexplode("_lines").alias("_pos", "line"),
-    ).select(*keep, "n_lines", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    arrays = with_content.select(*keep, body.alias("_arr")).withColumn(
+        "n_lines", F.size("_arr").cast("long"))
+    lines = T.explode_lines(arrays, [*keep, "n_lines"], F.col("_arr"), value="line")
+    return lines.select(*keep, "n_lines", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def stamped_value(stamp_col: str = "stamp_header", width_col: str = "name_width") -> Column:

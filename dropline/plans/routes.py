@@ -27,21 +27,17 @@ def _routes(spark: SparkSession, folder: str, only: list[str] | None = None) ->
     return r.where(F.col("route").isin(only)) if only else r
 
 
-def _zones(routes: DataFrame) -> list[str]:
-    """Zones named by the (small, size-checked) routes table, used to prune the file scan."""
-    rows = I.small_routes(routes).select("zone").distinct().collect()
-    return sorted(r["zone"] for r in rows)
-
-
-def _drop_files_for(spark: SparkSession, folder: str, routes: DataFrame) -> DataFrame:
-    return S.drop_files(spark, folder).where(F.col("zone").isin(_zones(routes)))
+def _routed_files(spark: SparkSession, folder: str, only: list[str] | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(checked routes, drop_files of their zones): the zone list prunes the Parquet scan."""
+    routes, zones = I.checked_routes(_routes(spark, folder, only))
+    return routes, S.drop_files(spark, folder).where(F.col("zone").isin(zones))
 
 
 def ingest(spark: SparkSession, folder: str, only: list[str] | None = None,
            with_events: bool = True) -> tuple[DataFrame, DataFrame]:
     """(facts, lines) for the chosen routes: decisions per version, and published lines."""
-    routes = _routes(spark, folder, only)
-    files = _drop_files_for(spark, folder, routes)
+    routes, files = _routed_files(spark, folder, only)
     events = S.fs_events(spark, folder) if with_events else None
     facts = I.route_facts(files, events, routes)
     return facts, I.published_lines(files, facts)
@@ -80,16 +76,14 @@ def all_routes_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One audit row per route and eligible version: kind, line count, messages published."""
-    routes = _routes(spark, folder)
-    facts = I.route_facts(_drop_files_for(spark, folder, routes), S.fs_events(spark, folder), routes)
-    return I.audit(facts)
+    routes, files = _routed_files(spark, folder)
+    return I.audit(I.route_facts(files, S.fs_events(spark, folder), routes))
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible routed versions that cannot be published, with the reason."""
-    routes = _routes(spark, folder)
-    facts = I.route_facts(_drop_files_for(spark, folder, routes), None, routes)
-    return I.rejects(facts)
+    routes, files = _routed_files(spark, folder)
+    return I.rejects(I.route_facts(files, None, routes))
 
 
 def modify_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +96,8 @@ def modify_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Per name on the replaying route: versions, replays, replayed lines and their share."""
-    routes = _routes(spark, folder, [TRANSFORMED])
-    facts = I.route_facts(_drop_files_for(spark, folder, routes), S.fs_events(spark, folder), routes)
+    routes, files = _routed_files(spark, folder, [TRANSFORMED])
+    facts = I.route_facts(files, S.fs_events(spark, folder), routes)
     ok = facts.where(F.col("eligible") & F.col("reject_reason").isNull())
     per = ok.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("versions"),
@@ -118,9 +112,8 @@ def replay_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_daily_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Files and messages published per route and UTC day of the published version."""
-    routes = _routes(spark, folder)
-    facts = I.route_facts(_drop_files_for(spark, folder, routes), S.fs_events(spark, folder), routes)
-    pub = I.to_publish(facts)
+    routes, files = _routed_files(spark, folder)
+    pub = I.to_publish(I.route_facts(files, S.fs_events(spark, folder), routes))
     return pub.groupBy("route", "topic", T.utc_day("modified_at").alias("day")).agg(
         F.countDistinct("file_id").alias("files"), F.sum("published").cast("long").alias("messages"))
 
@@ -135,10 +128,9 @@ def topic_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every readable routed version as message bytes in the route's charset."""
-    routes = _routes(spark, folder)
-    files = _drop_files_for(spark, folder, routes)
+    routes, files = _routed_files(spark, folder)
     lines = FO.numbered_lines(files, ("file_id", "zone", "file_name"))
-    routed = lines.join(I.small_routes(routes), "zone")
+    routed = lines.join(routes, "zone")
     return routed.select("route", "file_id", "line_no",
                          M.encode_charset(F.col("file_name"), F.col("charset")).alias("msg_key"),
                          M.encode_charset(F.col("value"), F.col("charset")).alias("msg_value"))

@@ -28,9 +28,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over the cluster's cores when its scan has fewer splits.
+
+    A table stored as one or two large row groups is read by one or two tasks, and every
+    per-row step after the scan (splitting, counting, encoding) would run on those few
+    cores.  A large table already has at least as many splits as cores; then nothing is
+    added and no shuffle happens.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def drop_files(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
+    """Captured versions; with ``content``, spread over the cores before any per-file work."""
     df = read_table(spark, folder, DROP_FILES)
-    return df if with_content else df.select(*DROP_FILE_META)
+    return spread(df, "file_id") if with_content else df.select(*DROP_FILE_META)
 
 
 def fs_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,14 +73,14 @@ class RouteStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        zones = [r["zone"] for r in I.small_routes(self.routes).select("zone").distinct().collect()]
+        routes, zones = I.checked_routes(self.routes)
         files = batch.where(F.col("zone").isin(zones))
         _write_batch(I.file_facts(files), self.path("versions"), batch_id)
         seen = spark.read.parquet(self.path("versions")).where(F.col("batch_id") <= batch_id).drop("batch_id")
         # Decide only for names present in this batch; their whole history takes part.
         names = files.select("zone", "file_name").distinct()
         history = seen.join(names, ["zone", "file_name"], "left_semi")
-        facts = I.decide(history, self.events, self.routes, self.bucket_seconds).join(
+        facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
             files.select("file_id"), "file_id", "left_semi")
         facts = facts.checkpoint(eager=True)
         _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
@@ -114,12 +114,24 @@ class RouteStream:
                             ).drop("batch_id")
 
 
+def start_route_streams(spark: SparkSession, folder: str, outs: dict[str, str],
+                        max_files_per_trigger: int | None = None, sink=None) -> list[tuple[RouteStream, object]]:
+    """Start one streaming query per route (``outs`` maps route to its output folder).
+
+    The queries run side by side, each with its own checkpoint, over one shared source.
+    """
+    routes = S.ingest_routes(spark, folder)
+    events = S.fs_events(spark, folder)
+    started = []
+    for route, out in outs.items():
+        rs = RouteStream(spark, route, routes, events, out, sink)
+        started.append((rs, rs.start(stream_table(spark, folder, S.DROP_FILES, max_files_per_trigger))))
+    return started
+
+
 def run_route_stream(spark: SparkSession, folder: str, route: str, out: str,
                      max_files_per_trigger: int | None = None, sink=None) -> RouteStream:
     """Run one route over ``folder``'s drop_files stream until all available rows are in."""
-    routes = S.ingest_routes(spark, folder)
-    events = S.fs_events(spark, folder)
-    rs = RouteStream(spark, route, routes, events, out, sink)
-    q = rs.start(stream_table(spark, folder, S.DROP_FILES, max_files_per_trigger))
-    q.awaitTermination()
+    [(rs, query)] = start_route_streams(spark, folder, {route: out}, max_files_per_trigger, sink)
+    query.awaitTermination()
     return rs

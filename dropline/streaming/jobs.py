@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropline.session import scratch_path
 from dropline.sources import tables as S
 from dropline.streaming import monitors as MON
-from dropline.streaming.ingest import RouteStream, run_route_stream
+from dropline.streaming.ingest import RouteStream, run_route_stream, start_route_streams
 from dropline.streaming.sources import stream_table
 
 ROUTE_NAMES = ("request", "transformed", "bank_response", "il_response")
@@ -46,7 +46,10 @@ def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest audit maintained continuously, one streaming query and checkpoint per route."""
     routes = [r["route"] for r in S.ingest_routes(spark, folder).select("route").distinct().collect()]
     base = scratch_path(spark, "audit-stream")
-    audits = [run_route_stream(spark, folder, route, f"{base}/{route}").audit() for route in sorted(routes)]
+    started = start_route_streams(spark, folder, {route: f"{base}/{route}" for route in sorted(routes)})
+    for _, query in started:
+        query.awaitTermination()
+    audits = [rs.audit() for rs, _ in started]
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)
