@@ -1,8 +1,12 @@
-"""Reading real drop folders: text files as numbered lines, and folder listings.
+"""Reading real drop folders: text files as numbered lines.
 
-``spark.read.text`` splits large files across tasks, so a line's position in its file is
-not known inside one task.  :func:`read_lines` restores it without sending a file's lines to
-one task:
+Files up to ``whole_file_bytes`` are read whole, one row per file, and split into lines
+inside the reading task with the same expressions used for captured content: one scan, no
+shuffle, positions from ``posexplode``.
+
+Larger files are split by ``spark.read.text`` across tasks, so a line's position in its file
+is not known inside one task.  :func:`read_lines` restores it without sending a file's lines
+to one task:
 
 1. every line gets ``monotonically_increasing_id()`` right at the scan; inside one split
    (a contiguous byte range of one file, ``_metadata.file_block_start``) the ids are
@@ -28,6 +32,8 @@ from dropline.operators.joins import checked_broadcast
 
 # Offsets rows are one per file split; this bounds what is broadcast back to the lines.
 MAX_SPLIT_ROWS = 5_000_000
+# Files up to this size are read as one row each (half the default split size).
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def stored_name(raw_name) -> F.Column:
@@ -36,13 +42,40 @@ def stored_name(raw_name) -> F.Column:
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Lines of every text file under ``paths``.
 
     Columns: file_path, file_name, line_no (from 1, in file order), n_lines (the file's
     line count), valid_file (every line of the file is valid UTF-8) and value.
     """
-    raw = spark.read.text(paths).select(
+    size = F.col("_metadata.file_size")
+    whole = spark.read.text(paths, wholetext=True).where(size <= F.lit(whole_file_bytes)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        stored_name(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("value").cast("binary").alias("content"))
+    arrays = whole.select("file_path", "file_name", T.is_valid_utf8("content").alias("valid_file"),
+                          T.split_lines(T.body_text("content")).alias("_arr")).withColumn(
+        "n_lines", F.size("_arr").cast("long"))
+    small = T.explode_lines(arrays, ["file_path", "file_name", "n_lines", "valid_file"], F.col("_arr")).select(
+        "file_path", "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "n_lines", "valid_file", "value")
+    if not _has_files_over(spark, paths, whole_file_bytes):
+        return small
+    return small.unionByName(_read_split_lines(spark, paths, size > F.lit(whole_file_bytes)))
+
+
+def _has_files_over(spark: SparkSession, paths: str | list[str], size: int) -> bool:
+    """Whether any file under ``paths`` is larger than ``size``, from file metadata only.
+
+    The binary-file source lists the same files as the text source and reads no bytes
+    when its content column is not selected.
+    """
+    listed = spark.read.format("binaryFile").load(paths).select("length")
+    return listed.where(F.col("length") > F.lit(size)).limit(1).count() > 0
+
+
+def _read_split_lines(spark: SparkSession, paths: str | list[str], file_filter) -> DataFrame:
+    """Split-aware numbering for the files selected by ``file_filter`` (see module notes)."""
+    raw = spark.read.text(paths).where(file_filter).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("_raw_name"),
         F.col("_metadata.file_block_start").alias("_block"),

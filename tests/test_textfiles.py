@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dropline.sources.textfiles import read_lines, stamp_text_lines
 from helpers import header
 
 
-def test_line_numbers_survive_small_splits(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 26])
+def test_line_numbers_survive_small_splits(spark, tmp_path, whole_file_bytes):
     folder = tmp_path / "drop"
     folder.mkdir()
     for i, end in enumerate(["\n", "\r\n", "\r"]):
@@ -18,8 +20,9 @@ def test_line_numbers_survive_small_splits(spark, tmp_path):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
     try:
-        lines = read_lines(spark, str(folder))
-        assert lines.rdd.getNumPartitions() > 3
+        lines = read_lines(spark, str(folder), whole_file_bytes)
+        if whole_file_bytes == 0:
+            assert spark.read.text(str(folder)).rdd.getNumPartitions() > 3
         bad = lines.where(F.col("line_no") != F.col("value").cast("long")).count()
         assert bad == 0
         assert lines.count() == 150000
