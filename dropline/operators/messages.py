@@ -71,15 +71,13 @@ def to_messages(lines: DataFrame) -> DataFrame:
                         F.col("value").cast("binary").alias("msg_value"))
 
 
-def in_file_order(messages: DataFrame, contiguous: bool = False) -> DataFrame:
+def in_file_order(messages: DataFrame) -> DataFrame:
     """Fix delivery order: within each task, by topic, file and line.
 
-    With ``contiguous`` all messages of a topic go through one task, so that no two files
-    interleave on the topic; that serialises each topic and is meant for consumers that
-    read 'header, then N-1 lines' without keys.
+    A file's lines are all in one task (the one that split its bytes), so each file is
+    delivered whole and in order, without interleaving inside that task; files handled by
+    different tasks may interleave on a topic, and consumers separate them by key.
     """
-    if contiguous:
-        messages = messages.repartition("topic")
     return messages.sortWithinPartitions("topic", "file_id", "line_no")
 
 

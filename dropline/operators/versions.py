@@ -91,19 +91,23 @@ def version_chain(versions: DataFrame, deletes: DataFrame | None = None,
 
     # 4. local scan per (name, bucket): versions and deletes interleaved by time; a delete
     # at the same instant as a version sorts first, since "not after its own" includes it.
+    # Version rows carry their own columns through, so no join back to the input is needed.
+    extra = [c for c in versions.columns if c not in ("zone", "file_name")]
+    v_type = ver.schema["_v"].dataType
     rows = ver.select(*KEY, "bucket", F.col("modified_at").alias("_t"), F.lit(1).alias("_tag"),
-                      F.col("file_id").alias("_fid"), "_v")
+                      F.col("file_id").alias("_fid"), "_v", *extra)
     if d is not None:
+        nulls = [F.lit(None).cast(versions.schema[c].dataType).alias(c) for c in extra]
         rows = rows.unionByName(d.select(*KEY, "bucket", F.col("deleted_at").alias("_t"),
                                          F.lit(0).alias("_tag"), F.lit(None).cast("long").alias("_fid"),
-                                         F.lit(None).cast(ver.schema["_v"].dataType).alias("_v")))
+                                         F.lit(None).cast(v_type).alias("_v"), *nulls))
     wl = Window.partitionBy(*KEY, "bucket").orderBy("_t", "_tag", "_fid")
     upto_prev = wl.rowsBetween(Window.unboundedPreceding, -1)
     upto_here = wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     following = wl.rowsBetween(1, Window.unboundedFollowing)
     is_version = F.col("_tag") == 1
     local = rows.select(
-        *KEY, "bucket", "_tag", "_fid",
+        *KEY, "bucket", "_tag", *extra,
         F.max(F.when(is_version, F.col("_v"))).over(upto_prev).alias("_prev_local"),
         F.count(F.when(is_version, F.lit(1))).over(upto_here).alias("_no_local"),
         F.max(F.when(~is_version, F.col("_t"))).over(upto_here).alias("_del_local"),
@@ -114,8 +118,8 @@ def version_chain(versions: DataFrame, deletes: DataFrame | None = None,
     prev = F.coalesce(F.col("_prev_local"), F.col("_last_before"))
     nxt = F.coalesce(F.col("_next_local"), F.col("_first_after"))
     last_del = F.greatest(F.col("_del_local"), F.col("_del_before"))
-    chain = linked.select(
-        F.col("_fid").alias("file_id"),
+    return linked.select(
+        *versions.columns,
         (F.col("_n_before") + F.col("_no_local")).cast("int").alias("version_no"),
         prev.getField("file_id").alias("prev_file_id"),
         prev.getField("modified_at").alias("prev_modified_at"),
@@ -125,4 +129,3 @@ def version_chain(versions: DataFrame, deletes: DataFrame | None = None,
         last_del.alias("last_delete_at"),
         (prev.isNull() | (last_del.isNotNull() & (last_del > prev.getField("modified_at")))).alias("is_creation"),
     )
-    return versions.join(chain, "file_id", "inner")

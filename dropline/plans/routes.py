@@ -148,11 +148,10 @@ def change_event_filter(spark: SparkSession, folder: str) -> DataFrame:
     return publishing_events(S.fs_events(spark, folder), I.small_routes(_routes(spark, folder)))
 
 
-def publish_all_routes(spark: SparkSession, folder: str, sink, contiguous: bool = False,
-                       batch_id: int = 0) -> DataFrame:
+def publish_all_routes(spark: SparkSession, folder: str, sink, batch_id: int = 0) -> DataFrame:
     """Run every route and write its messages to ``sink`` (folder or broker); returns the facts."""
     facts, lines = ingest(spark, folder)
-    msgs = M.in_file_order(M.to_messages(lines), contiguous)
+    msgs = M.in_file_order(M.to_messages(lines))
     sink.write(msgs, batch_id)
     return facts
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -44,9 +44,13 @@ def _run(df: DataFrame, out: str, mode: str, available_now: bool = True):
 
 
 def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Latest written row per key from an update-mode output (highest batch_id wins)."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    """Latest written row per key from an update-mode output (highest batch_id wins).
+
+    A ``max_by`` aggregate, so each task keeps one row per key before the shuffle.
+    """
+    values = [c for c in rows.columns if c not in key and c != "batch_id"]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*key, *[F.col("_row")[c].alias(c) for c in values])
 
 
 EVENT_OUT = "zone string, file_name string, kind string, observed_at timestamp, event_count int, received_at timestamp"

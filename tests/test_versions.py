@@ -65,3 +65,21 @@ def test_first_version_is_creation_without_events(spark):
         "file_id", "zone", "file_name", "timestamp_micros(us) AS modified_at")
     got = {r.file_id: (r.version_no, r.is_creation) for r in version_chain(v, None).collect()}
     assert got == {1: (1, True), 2: (2, False), 3: (1, True)}
+
+
+def test_bucketed_row_number_equals_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from dropline.operators.ranking import bucketed_row_number
+
+    rnd = random.Random(3)
+    rows = [("hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 20)}", rnd.randint(0, 2), off)
+            for off in rnd.sample(range(100_000), 3000)]
+    df = spark.createDataFrame(rows, "k string, p int, off long")
+    got = bucketed_row_number(df, ["k"], {"_p": F.col("p"), "_r": F.floor(F.col("off") / 997)}, ["off"], "n")
+    exp = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("p", "off")))
+    assert sorted(map(tuple, got.select("k", "p", "off", "n").collect())) == \
+        sorted(map(tuple, exp.select("k", "p", "off", "n").collect()))
