@@ -143,15 +143,17 @@ def stamped_value(stamp_col: str = "stamp_header", width_col: str = "name_width"
         F.col("line"))
 
 
-def published_lines(drop_files: DataFrame, facts: DataFrame) -> DataFrame:
+def published_lines(drop_files: DataFrame, facts: DataFrame, facts_stored: bool = False) -> DataFrame:
     """Lines of every published (route, version), header applied on stamped routes.
 
+    The decisions are checkpointed (unless ``facts_stored`` says they already are) and
+    counted, then broadcast to the scan of the bytes when small enough.
     Columns: route, topic, file_id, file_name, modified_at, line_no, value.
     """
     chosen = to_publish(facts).select("file_id", "route", "topic", "file_name", "modified_at",
                                       "stamp_header", "name_width")
     bytes_side = drop_files.where(~F.col("is_dir")).select("file_id", "content")
-    joined = bytes_side.join(checked_broadcast(chosen), "file_id")
+    joined = bytes_side.join(checked_broadcast(chosen, materialize=not facts_stored), "file_id")
     lines = explode_lines(joined, ["route", "topic", "file_id", "file_name", "modified_at",
                                    "stamp_header", "name_width"])
     return lines.select("route", "topic", "file_id", "file_name", "modified_at", "line_no",

@@ -67,29 +67,36 @@ class RouteStream:
         self.sink = sink
         self.bucket_seconds = bucket_seconds
         checkpoint_root(spark)
+        # Routes are configuration: checked and collected once per stream, not per batch.
+        self.checked_routes, self.zones = I.checked_routes(self.routes)
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        routes, zones = I.checked_routes(self.routes)
-        files = batch.where(F.col("zone").isin(zones))
-        _write_batch(I.file_facts(files), self.path("versions"), batch_id)
-        seen = spark.read.parquet(self.path("versions")).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        # Decide only for names present in this batch; their whole history takes part.
-        names = files.select("zone", "file_name").distinct()
-        history = seen.join(names, ["zone", "file_name"], "left_semi")
-        facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
-            files.select("file_id"), "file_id", "left_semi")
-        facts = facts.checkpoint(eager=True)
-        _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
-        _write_batch(I.audit(facts), self.path("audit"), batch_id)
-        lines = I.published_lines(files, facts)
-        msgs = I.route_messages(lines, self.route)
-        _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
-        if self.sink is not None:
-            self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)
+        routes = self.checked_routes
+        # The batch is read three times (facts, names, lines): keep its rows for the batch's
+        # duration, spread over the cores when the source gave few splits.
+        files = S.spread(batch.where(F.col("zone").isin(self.zones)), "file_id").persist()
+        try:
+            _write_batch(I.file_facts(files), self.path("versions"), batch_id)
+            seen = spark.read.parquet(self.path("versions")).where(F.col("batch_id") <= batch_id).drop("batch_id")
+            # Decide only for names present in this batch; their whole history takes part.
+            names = files.select("zone", "file_name").distinct()
+            history = seen.join(names, ["zone", "file_name"], "left_semi")
+            facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
+                files.select("file_id"), "file_id", "left_semi")
+            facts = facts.checkpoint(eager=True)
+            _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
+            _write_batch(I.audit(facts), self.path("audit"), batch_id)
+            lines = I.published_lines(files, facts, facts_stored=True)
+            msgs = I.route_messages(lines, self.route)
+            _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
+            if self.sink is not None:
+                self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)
+        finally:
+            files.unpersist()
 
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (source.writeStream.foreachBatch(self.process)
