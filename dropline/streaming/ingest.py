@@ -58,7 +58,7 @@ class RouteStream:
     """
 
     def __init__(self, spark: SparkSession, route: str, routes: DataFrame, events: DataFrame | None,
-                 out: str, sink=None, bucket_seconds: int = 3600):
+                 out: str, sink=None, bucket_seconds: int = 3600, start_us: int | None = None):
         self.spark = spark
         self.route = route
         self.routes = routes.where(F.col("route") == route)
@@ -69,6 +69,24 @@ class RouteStream:
         checkpoint_root(spark)
         # Routes are configuration: checked and collected once per stream, not per batch.
         self.checked_routes, self.zones = I.checked_routes(self.routes)
+        self.start_us = self._watcher_start(start_us)
+
+    def _watcher_start(self, start_us: int | None) -> int | None:
+        """The watcher's start time: saved at first start, read back on every restart.
+
+        Versions written at or before it were already in the folder when the watcher began,
+        so they are kept in the version history but never published, before or after a
+        restart (the original watcher ignored files present at start-up).
+        """
+        path = self.path("watcher_start")
+        saved = _read_output(self.spark, path, "start_us long")
+        rows = saved.collect()
+        if rows:
+            return rows[0]["start_us"]
+        if start_us is None:
+            return None
+        self.spark.createDataFrame([(int(start_us),)], "start_us long").coalesce(1).write.parquet(path)
+        return int(start_us)
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
@@ -87,6 +105,8 @@ class RouteStream:
             history = seen.join(names, ["zone", "file_name"], "left_semi")
             facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
                 files.select("file_id"), "file_id", "left_semi")
+            if self.start_us is not None:
+                facts = facts.where(F.col("modified_at") > F.timestamp_micros(F.lit(self.start_us)))
             facts = facts.checkpoint(eager=True)
             _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
             _write_batch(I.audit(facts), self.path("audit"), batch_id)

@@ -100,3 +100,25 @@ def test_event_dedupe_keeps_first_delivery_across_batches(spark, data_dir, tmp_p
     got = MON.read_rows(spark, out, MON.EVENT_OUT).drop("batch_id")
     problem = oracle.diff(got, src, oracle.reference_sql("event_stream_dedupe"))
     assert problem == "", problem
+
+
+def test_watcher_start_skips_existing_files_across_restarts(spark, data_dir, tmp_path):
+    from dropline.plans.routes import skip_existing_at_start
+
+    src = os.path.join(data_dir, "sf0.01")
+    base = str(tmp_path)
+    staged = split_copy(spark, src, base, 2)
+    tables = os.path.join(base, "tables")
+    out = os.path.join(base, "out")
+    routes = S.ingest_routes(spark, tables)
+    events = S.fs_events(spark, tables)
+    start = 1_775_001_600_000_000
+    for i, part in enumerate(staged):
+        move_in(spark, part, tables)
+        # The second start passes no start time: the saved one must be used.
+        rs = RouteStream(spark, "request", routes, events, out, start_us=start if i == 0 else None)
+        assert rs.start_us == start
+        rs.start(stream_table(spark, tables, S.DROP_FILES, max_files_per_trigger=1)).awaitTermination()
+    expected = skip_existing_at_start(spark, src)
+    got = rs.messages()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
