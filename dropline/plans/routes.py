@@ -181,3 +181,32 @@ def skip_existing_at_start(spark: SparkSession, folder: str, start_us: int = 1_7
     _, lines = ingest(spark, folder, [REQUEST])
     after = lines.where(F.col("modified_at") > F.timestamp_micros(F.lit(start_us)))
     return I.route_messages(after, REQUEST)
+
+
+def topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and file key: messages the routes publish against messages the topic holds.
+
+    expected sums the published line counts of every accepted version of that name on the
+    topic's routes; received counts the topic's distinct messages keyed by that name.
+    status: 'complete', 'short' or 'over' when both sides exist, 'missing' when nothing
+    arrived, 'unexpected' when the topic holds messages no route publishes.  Both sides
+    are aggregated to one row per key before they meet, so a hot key costs one row.
+    """
+    from dropline.operators import topics as TP
+
+    routes, files = _routed_files(spark, folder)
+    facts = I.to_publish(I.route_facts(files, S.fs_events(spark, folder), routes))
+    expected = facts.groupBy("topic", F.col("file_name").alias("file_key")).agg(
+        F.sum("published").cast("long").alias("expected"))
+    msgs = TP.dedupe(S.topic_messages(spark, folder).where(F.col("msg_key").isNotNull()), ("msg_key",))
+    received = msgs.groupBy("topic", "msg_key").agg(F.count(F.lit(1)).alias("received")).select(
+        "topic", TP.decode_utf8("msg_key").alias("file_key"), "received")
+    both = expected.join(received, ["topic", "file_key"], "full")
+    e = F.coalesce(F.col("expected"), F.lit(0)).cast("long")
+    r = F.coalesce(F.col("received"), F.lit(0)).cast("long")
+    status = (F.when(F.col("expected").isNull(), F.lit("unexpected"))
+              .when(F.col("received").isNull(), F.lit("missing"))
+              .when(e == r, F.lit("complete"))
+              .when(r < e, F.lit("short"))
+              .otherwise(F.lit("over")))
+    return both.select("topic", "file_key", e.alias("expected"), r.alias("received"), status.alias("status"))
