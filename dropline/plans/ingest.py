@@ -28,14 +28,8 @@ from dropline.functions import text as T
 from dropline.operators.joins import checked_broadcast
 from dropline.operators.versions import delete_times, version_chain
 
-FACT_COLUMNS = [
-    "route", "topic", "zone", "file_id", "file_name", "modified_at", "size_bytes", "kind",
-    "stamp_header", "replay_on_modify", "name_width", "charset", "line_count", "valid_utf8",
-    "name_units", "eligible", "reject_reason", "publishes", "published",
-]
+# A routes table is configuration; beyond this many rows it is not treated as small.
 MAX_ROUTES = 10_000
-
-
 ROUTE_COLUMNS = ["route", "zone", "topic", "stamp_header", "replay_on_modify", "name_width", "charset"]
 
 

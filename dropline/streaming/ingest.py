@@ -29,9 +29,6 @@ from dropline.session import checkpoint_root
 from dropline.sources import tables as S
 from dropline.streaming.sources import stream_table
 
-OUTPUTS = ("messages", "rejects", "audit", "versions")
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace this batch's folder under ``path`` (idempotent under retries)."""
     spark = df.sparkSession

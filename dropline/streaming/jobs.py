@@ -17,7 +17,6 @@ from dropline.streaming import monitors as MON
 from dropline.streaming.ingest import RouteStream, run_route_stream, start_route_streams
 from dropline.streaming.sources import stream_table
 
-ROUTE_NAMES = ("request", "transformed", "bank_response", "il_response")
 # A name width no real name reaches, for readers that accept every name.
 UNLIMITED_WIDTH = 2_147_483_647
 
