@@ -5,9 +5,11 @@ one folder keep separate progress.  Every micro-batch goes through ``foreachBatc
 
 1. the batch's versions are reduced to light facts (ids, names, times, line count, UTF-8
    validity) counted from the bytes actually read - never from a second read;
-2. those facts are appended to a per-route *versions* table, one folder per batch;
+2. those facts are appended to a per-route *versions* table, one folder per batch and
+   name bucket (a hash of the name);
 3. creation and replay decisions for the batch are made against every version seen so
-   far for the same names, and the delete events read whole;
+   far for the same names - reading only the name buckets the batch touches - and the
+   delete events read whole;
 4. messages, rejects and audit rows are written under ``batch_id=<n>`` folders.
 
 Every write replaces its own ``batch_id`` folder, so a batch that Spark retries after a
@@ -29,6 +31,15 @@ from dropline.session import checkpoint_root
 from dropline.sources import tables as S
 from dropline.streaming.sources import stream_table
 
+# Version history is partitioned by a hash of (zone, file_name) into this many buckets, so a
+# batch reads the history of its own names' buckets only.
+NAME_BUCKETS = 64
+
+
+def name_bucket() -> "F.Column":
+    return F.pmod(F.xxhash64("zone", "file_name"), F.lit(NAME_BUCKETS)).cast("int")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace this batch's folder under ``path`` (idempotent under retries)."""
     spark = df.sparkSession
@@ -95,10 +106,14 @@ class RouteStream:
         # duration, spread over the cores when the source gave few splits.
         files = S.spread(batch.where(F.col("zone").isin(self.zones)), "file_id").persist()
         try:
-            _write_batch(I.file_facts(files), self.path("versions"), batch_id)
-            seen = spark.read.parquet(self.path("versions")).where(F.col("batch_id") <= batch_id).drop("batch_id")
+            facts_now = I.file_facts(files).withColumn("name_bucket", name_bucket())
+            _write_batch(facts_now, self.path("versions"), batch_id, ("name_bucket",))
             # Decide only for names present in this batch; their whole history takes part.
             names = files.select("zone", "file_name").distinct()
+            touched = [r[0] for r in names.select(name_bucket()).distinct().collect()]
+            seen = (spark.read.parquet(self.path("versions"))
+                    .where(F.col("name_bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+                    .drop("batch_id", "name_bucket"))
             history = seen.join(names, ["zone", "file_name"], "left_semi")
             facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
                 files.select("file_id"), "file_id", "left_semi")
