@@ -194,3 +194,24 @@ def test_line_width_quantiles_within_rank_bounds(spark, data_dir, folder):
             lo = sum(1 for w in ws if w < v)
             hi = sum(1 for w in ws if w <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (zone, q, v)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_file_reassembly(spark, data_dir, folder):
+    msgs = sorted(unique_messages(load(data_dir, folder, "topic_messages")), key=lambda r: (r[0], r[1], r[2]))
+    exp = set()
+    state = {}
+    for t, p, o, k, v, _ in sorted(msgs, key=lambda r: (r[0], r[3] or b"", r[1], r[2])):
+        if k is None:
+            continue
+        key = (t, bytes(k).decode("utf-8", "replace"))
+        text = bytes(v).decode("utf-8", "replace")
+        h = parse_header(text) if t == "requests" else None
+        file_no, line_no = state.get(key, (0 if t == "requests" else 1, 0))
+        if h:
+            file_no, line_no = file_no + 1, 0
+        line_no += 1
+        state[key] = (file_no, line_no)
+        exp.add((t, key[1], file_no, line_no, h[2] if h else text))
+    got = {tuple(r) for r in reports.file_reassembly(spark, os.path.join(data_dir, folder)).collect()}
+    assert got == exp
