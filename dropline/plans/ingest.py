@@ -155,5 +155,5 @@ def published_lines(drop_files: DataFrame, facts: DataFrame, facts_stored: bool
 
 
 def route_messages(lines: DataFrame, route: str) -> DataFrame:
-    """The contract shape of one route's messages: topic, file_id, file_name, line_no, value."""
+    """One route's messages as published: topic, file_id, file_name, line_no, value."""
     return lines.where(F.col("route") == route).select("topic", "file_id", "file_name", "line_no", "value")

@@ -9,7 +9,7 @@
   windows and :func:`completeness_stream` tracks header counts per file key; both run in
   update mode and write only the keys a batch changed.
 
-Nothing here uses a watermark to drop data: the contracts count late rows too, so state is
+Nothing here uses a watermark to drop data: late rows must still be counted, so state is
 kept for every key.  On a cluster the RocksDB state store keeps that state off the heap.
 
 Outputs go to ``batch_id=<n>`` folders that a retried batch overwrites; update-mode outputs

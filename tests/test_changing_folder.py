@@ -1,7 +1,7 @@
 """A real drop folder that changes between runs of the continuous routes.
 
-Round 1 adds fourteen request files; round 2 moves two away, appends a line to two others and
-adds two new ones; round 3 changes nothing.  Creation-only routes publish each new file once;
+A first run sees fourteen request files; before the second, two are moved away, two get a line
+appended and two new ones arrive; a third run sees no change.  Creation-only routes publish each new file once;
 the replaying route republishes the two appended files in whole.
 """
 
