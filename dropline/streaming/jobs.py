@@ -71,10 +71,10 @@ def file_arrival_stream(spark: SparkSession, folder: str, zone: str = "bank") ->
 
 
 def event_stream_dedupe(spark: SparkSession, folder: str) -> DataFrame:
-    """First delivery of every file-system event, with the seen set kept in checkpointed state."""
+    """First delivery of every file-system event, with the earliest delivery per event in checkpointed state."""
     out = scratch_path(spark, "event-dedupe")
     MON.event_dedupe_stream(stream_table(spark, folder, S.FS_EVENTS), out).awaitTermination()
-    return MON.read_rows(spark, out, MON.EVENT_OUT).drop("batch_id")
+    return MON.first_deliveries(spark, out)
 
 
 def topic_dedupe_stream(spark: SparkSession, folder: str) -> DataFrame:

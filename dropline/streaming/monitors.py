@@ -1,8 +1,8 @@
 """Continuous monitors over the event feed and the topics.
 
-* :func:`event_dedupe_stream` keeps the first delivery of each file-system event, with the
-  set of seen events in checkpointed operator state (``applyInPandasWithState``), so a
-  repeat days later still finds its event and adds nothing.
+* :func:`event_dedupe_stream` keeps the first delivery of each file-system event: a
+  streaming aggregation holds, per event, the earliest delivery seen so far in
+  checkpointed state, so a repeat days later finds its event and cannot change it.
 * :func:`topic_dedupe_stream` drops redelivered messages with streaming ``dropDuplicates``
   on (topic, partition, offset).
 * :func:`topic_window_counts_stream` counts deduplicated messages in ten-minute tumbling
@@ -20,10 +20,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from dropline.operators import topics as TP
 from dropline.operators.events import EVENT_KEY
@@ -56,21 +54,23 @@ def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
 EVENT_OUT = "zone string, file_name string, kind string, observed_at timestamp, event_count int, received_at timestamp"
 
 
-def _first_delivery(key, batches, state):
-    """Emit an event once: its earliest delivery in the first batch that holds it."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = pdf.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[["zone", "file_name", "kind", "observed_at", "event_count", "received_at"]]
+def event_dedupe_stream(events: DataFrame, out: str):
+    """Start the first-delivery filter over a stream of fs_events rows; returns the query.
 
+    Per event, ``min_by`` keeps the delivery with the earliest received_at; update mode
+    writes only the events a batch touched, and :func:`first_deliveries` reads the result.
+    """
+    first = events.groupBy(*EVENT_KEY).agg(
+        F.min_by(F.struct("event_count", "received_at"), F.col("received_at")).alias("_first"))
+    shaped = first.select(*EVENT_KEY, F.col("_first.event_count").alias("event_count"),
+                          F.col("_first.received_at").alias("received_at"))
+    return _run(shaped, out, "update")
 
-def event_dedupe_stream(events: DataFrame, out: str):
-    """Start the first-delivery filter over a stream of fs_events rows; returns the query."""
-    deduped = events.groupBy(*EVENT_KEY).applyInPandasWithState(
-        _first_delivery, EVENT_OUT, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return _run(deduped, out, "append")
+
+def first_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """One row per event from :func:`event_dedupe_stream`'s output (null names group together)."""
+    return latest_per_key(read_rows(spark, out, EVENT_OUT), list(EVENT_KEY)).select(
+        *EVENT_KEY, "event_count", "received_at")
 
 
 def topic_dedupe_stream(messages: DataFrame, out: str):

@@ -97,7 +97,7 @@ def test_event_dedupe_keeps_first_delivery_across_batches(spark, data_dir, tmp_p
         move_in(spark, staged, watched)
     out = str(tmp_path / "dedupe")
     MON.event_dedupe_stream(stream_table(spark, watched, "fs_events", 1), out).awaitTermination()
-    got = MON.read_rows(spark, out, MON.EVENT_OUT).drop("batch_id")
+    got = MON.first_deliveries(spark, out)
     problem = oracle.diff(got, src, oracle.reference_sql("event_stream_dedupe"))
     assert problem == "", problem
 
