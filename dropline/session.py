@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Fallback folders chosen for local-mode applications that name no checkpoint folder.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app: str = "dropline", shuffle_partitions: int = 8,
@@ -45,16 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and the session runs in local mode,
-    a new temporary folder is created and recorded in the session, so that the rest of the
-    run uses the same place.  On a cluster an unset value is an error.
+    a new temporary folder is created once per application and reused for the rest of the
+    run (the setting itself cannot change after start-up).  On a cluster an unset value is
+    an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="dropline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="dropline-")
+        root = _LOCAL_ROOTS[sc.applicationId]
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd"))
