@@ -92,10 +92,9 @@ class FolderSink:
         self.root = root
 
     def write(self, messages: DataFrame, batch_id: int = 0) -> None:
-        spark = messages.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").partitionBy("topic", "batch_id").parquet(self.root))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("topic", "batch_id").parquet(self.root))
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.root)

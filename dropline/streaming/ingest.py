@@ -42,10 +42,9 @@ def name_bucket() -> "F.Column":
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace this batch's folder under ``path`` (idempotent under retries)."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").partitionBy(*partition_by, "batch_id").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
