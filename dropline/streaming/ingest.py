@@ -6,7 +6,7 @@ one folder keep separate progress.  Every micro-batch goes through ``foreachBatc
 1. the batch's versions are reduced to light facts (ids, names, times, line count, UTF-8
    validity) counted from the bytes actually read - never from a second read;
 2. those facts are appended to a per-route *versions* table, one folder per batch and
-   name bucket (a hash of the name);
+   name bucket (a hash of the name, one file per bucket);
 3. creation and replay decisions for the batch are made against every version seen so
    far for the same names - reading only the name buckets the batch touches - and the
    delete events read whole;
@@ -33,7 +33,7 @@ from dropline.streaming.sources import stream_table
 
 # Version history is partitioned by a hash of (zone, file_name) into this many buckets, so a
 # batch reads the history of its own names' buckets only.
-NAME_BUCKETS = 64
+NAME_BUCKETS = 32
 
 
 def name_bucket() -> "F.Column":
@@ -105,13 +105,18 @@ class RouteStream:
         # duration, spread over the cores when the source gave few splits.
         files = S.spread(batch.where(F.col("zone").isin(self.zones)), "file_id").persist()
         try:
+            # One file per touched bucket: the light facts are regrouped by bucket before writing.
             facts_now = I.file_facts(files).withColumn("name_bucket", name_bucket())
-            _write_batch(facts_now, self.path("versions"), batch_id, ("name_bucket",))
+            _write_batch(facts_now.repartition("name_bucket"), self.path("versions"), batch_id, ("name_bucket",))
             # Decide only for names present in this batch; their whole history takes part.
             names = files.select("zone", "file_name").distinct()
-            touched = [r[0] for r in names.select(name_bucket()).distinct().collect()]
-            seen = (spark.read.parquet(self.path("versions"))
-                    .where(F.col("name_bucket").isin(touched) & (F.col("batch_id") <= batch_id))
+            # Only the touched buckets' folders are listed and read; this batch has just
+            # written to each of them, so they all exist.
+            touched = sorted(r[0] for r in names.select(name_bucket()).distinct().collect())
+            versions = self.path("versions")
+            seen = (spark.read.option("basePath", versions)
+                    .parquet(*[f"{versions}/name_bucket={b}" for b in touched])
+                    .where(F.col("batch_id") <= batch_id)
                     .drop("batch_id", "name_bucket"))
             history = seen.join(names, ["zone", "file_name"], "left_semi")
             facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
