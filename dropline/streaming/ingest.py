@@ -58,17 +58,18 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 class RouteStream:
-    """One route's continuous ingest, with outputs and checkpoint under ``out``.
+    """One route's continuous ingest (or every route's, with ``route=None``), with outputs and
+    checkpoint under ``out``.
 
     ``events`` is the ``fs_events`` table, read whole at each batch (``None`` decides without
     delete events), and ``routes`` is the routes table; only the row named ``route`` is used.
     """
 
-    def __init__(self, spark: SparkSession, route: str, routes: DataFrame, events: DataFrame | None,
+    def __init__(self, spark: SparkSession, route: str | None, routes: DataFrame, events: DataFrame | None,
                  out: str, sink=None, bucket_seconds: int = 3600, start_us: int | None = None):
         self.spark = spark
         self.route = route
-        self.routes = routes.where(F.col("route") == route)
+        self.routes = routes if route is None else routes.where(F.col("route") == route)
         self.events = events
         self.out = out
         self.sink = sink
@@ -127,7 +128,8 @@ class RouteStream:
             _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
             _write_batch(I.audit(facts), self.path("audit"), batch_id)
             lines = I.published_lines(files, facts, facts_stored=True)
-            msgs = I.route_messages(lines, self.route)
+            msgs = (lines.select("topic", "file_id", "file_name", "line_no", "value") if self.route is None
+                    else I.route_messages(lines, self.route))
             _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
             if self.sink is not None:
                 self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropline.session import scratch_path
 from dropline.sources import tables as S
 from dropline.streaming import monitors as MON
-from dropline.streaming.ingest import RouteStream, run_route_stream, start_route_streams
+from dropline.streaming.ingest import RouteStream, run_route_stream
 from dropline.streaming.sources import stream_table
 
 # A name width no real name reaches, for readers that accept every name.
@@ -42,17 +42,12 @@ def il_response_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The ingest audit maintained continuously, one streaming query and checkpoint per route."""
-    routes = [r["route"] for r in S.ingest_routes(spark, folder).select("route").distinct().collect()]
-    base = scratch_path(spark, "audit-stream")
-    started = start_route_streams(spark, folder, {route: f"{base}/{route}" for route in sorted(routes)})
-    for _, query in started:
-        query.awaitTermination()
-    audits = [rs.audit() for rs, _ in started]
-    out = audits[0]
-    for a in audits[1:]:
-        out = out.unionByName(a)
-    return out
+    """The ingest audit maintained continuously: one stream over every route of the routes table,
+    appending one audit row per route and processed version at each batch, idempotently."""
+    rs = RouteStream(spark, None, S.ingest_routes(spark, folder), S.fs_events(spark, folder),
+                     scratch_path(spark, "audit-stream"))
+    rs.start(stream_table(spark, folder, S.DROP_FILES)).awaitTermination()
+    return rs.audit()
 
 
 def file_arrival_stream(spark: SparkSession, folder: str, zone: str = "bank") -> DataFrame:
