@@ -65,10 +65,30 @@ def route_versions(files: DataFrame, routes: DataFrame) -> DataFrame:
     return files.join(routes, "zone")
 
 
-def to_messages(lines: DataFrame) -> DataFrame:
-    """(topic, file_id, line_no, msg_key, msg_value): key is the file name, value the line, as UTF-8."""
-    return lines.select("topic", "file_id", "line_no", F.col("file_name").cast("binary").alias("msg_key"),
-                        F.col("value").cast("binary").alias("msg_value"))
+def to_messages(lines: DataFrame, keyed: bool = True, charset: str = "UTF-8") -> DataFrame:
+    """(topic, file_id, line_no, msg_key, msg_value): key is the file name, value the line.
+
+    Both are encoded in ``charset`` (UTF-8 by default).  With ``keyed=False`` messages carry
+    no key; a broker then spreads one file over partitions and per-file order is lost.
+    """
+    key = encode_charset(F.col("file_name"), F.lit(charset)) if keyed else F.lit(None).cast("binary")
+    return lines.select("topic", "file_id", "line_no", key.alias("msg_key"),
+                        encode_charset(F.col("value"), F.lit(charset)).alias("msg_value"))
+
+
+def decode_charset(payload, charset) -> Column:
+    """Text of message bytes in a charset named by a column.
+
+    UTF-8 never fails: each maximal invalid sequence becomes U+FFFD.  Spark's native
+    charsets decode directly; windows-1252 maps its 27 extra characters back from Latin-1.
+    """
+    b = F.col(payload) if isinstance(payload, str) else payload
+    cs = F.upper(F.col(charset) if isinstance(charset, str) else charset)
+    expr = F.when(cs.isin("UTF-8", "UTF8"), F.make_valid_utf8(b.cast("string")))
+    for name in NATIVE_CHARSETS[1:]:
+        expr = expr.when(cs == name, F.decode(b, name))
+    latin = F.decode(b, "ISO-8859-1")
+    return expr.when(cs.isin("WINDOWS-1252", "CP1252"), F.translate(latin, _CP1252_AS_LATIN1, _CP1252_SPECIALS))
 
 
 def in_file_order(messages: DataFrame) -> DataFrame:

@@ -148,10 +148,23 @@ def change_event_filter(spark: SparkSession, folder: str) -> DataFrame:
     return publishing_events(S.fs_events(spark, folder), I.small_routes(_routes(spark, folder)))
 
 
-def publish_all_routes(spark: SparkSession, folder: str, sink, batch_id: int = 0) -> DataFrame:
-    """Run every route and write its messages to ``sink`` (folder or broker); returns the facts."""
+class RejectedFiles(Exception):
+    """Raised by ``on_error="fail"`` when some routed file cannot be published."""
+
+
+def publish_all_routes(spark: SparkSession, folder: str, sink, batch_id: int = 0, keyed: bool = True,
+                       on_error: str = "quarantine") -> DataFrame:
+    """Run every route and write its messages to ``sink`` (folder or broker); returns the facts.
+
+    With ``on_error="quarantine"`` (the default) rejected files are left out and listed by
+    :func:`ingest_rejects`; with ``"fail"`` any reject stops the job before anything is sent.
+    """
     facts, lines = ingest(spark, folder)
-    msgs = M.in_file_order(M.to_messages(lines))
+    if on_error == "fail":
+        bad = I.rejects(facts).limit(10).collect()
+        if bad:
+            raise RejectedFiles(f"{len(bad)}+ files cannot be published, e.g. {[tuple(r) for r in bad[:3]]}")
+    msgs = M.in_file_order(M.to_messages(lines, keyed=keyed))
     sink.write(msgs, batch_id)
     return facts
 

@@ -43,3 +43,14 @@ def test_version_windows_are_bucketed(spark, data_dir):
 def test_zone_filter_reaches_the_scan(spark, data_dir):
     p = plan(routes.request_ingest(spark, os.path.join(data_dir, "sf0.01")))
     assert "PushedFilters" in p and "zone" in p.split("PushedFilters")[1].split("]")[0]
+
+
+def test_fail_mode_stops_before_publishing(spark, data_dir, tmp_path):
+    import pytest
+
+    from dropline.operators.messages import FolderSink
+
+    sink = FolderSink(str(tmp_path / "sink"))
+    with pytest.raises(routes.RejectedFiles):
+        routes.publish_all_routes(spark, os.path.join(data_dir, "sf0.01"), sink, on_error="fail")
+    assert not (tmp_path / "sink").exists()

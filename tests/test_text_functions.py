@@ -91,3 +91,26 @@ def test_utc_day_ignores_session_zone(spark):
         assert str(df.collect()[0].d) == "2026-03-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_charset_round_trips(spark):
+    from dropline.operators.messages import decode_charset, encode_charset
+
+    texts = ["plain", "é€Ž‘quoted’", "Жж😀"]
+    df = spark.createDataFrame([(t, cs) for t in texts for cs in ("UTF-8", "UTF-16BE", "windows-1252")],
+                               "t string, cs string")
+    got = {(r.t, r.cs): r.back for r in df.select(
+        "t", "cs", decode_charset(encode_charset("t", "cs"), "cs").alias("back")).collect()}
+    for t in texts:
+        assert got[(t, "UTF-8")] == t and got[(t, "UTF-16BE")] == t
+    assert got[("é€Ž‘quoted’", "windows-1252")] == "é€Ž‘quoted’"
+    assert got[("Жж😀", "windows-1252")] == "???"
+
+
+def test_unkeyed_messages(spark):
+    from dropline.operators.messages import to_messages
+
+    lines = spark.createDataFrame([("requests", 1, "a.txt", 1, "x")],
+                                  "topic string, file_id long, file_name string, line_no long, value string")
+    assert to_messages(lines, keyed=False).collect()[0].msg_key is None
+    assert bytes(to_messages(lines).collect()[0].msg_key) == b"a.txt"
