@@ -102,10 +102,11 @@ def _owning_version(chain: DataFrame, ev: DataFrame, bucket_seconds: int) -> Dat
     """(file_id, observed_at): each event paired with the version whose interval
     [modified_at, next_modified_at) holds it.
 
-    Versions are spread over the time buckets their interval touches only through the
-    bucket that holds the event: every event looks up the latest version written at or
-    before it with a bucketed as-of merge, then keeps the pair if the event falls before
-    that version's successor.
+    Each event looks up the latest version of its name written at or before it (ties by
+    file_id, whose interval is the non-empty one) and keeps the pair when the event comes
+    before that version's successor.  The as-of lookup runs per (name, time bucket): inside
+    a bucket, versions and events are merged in time order; across buckets, the latest
+    version of earlier buckets is carried forward from one summary row per bucket.
     """
     bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
     vb = chain.withColumn("bucket", F.floor(F.unix_micros("modified_at") / bucket_us))
