@@ -19,14 +19,16 @@ def require_folder(spark: SparkSession, path: str) -> None:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """A table of ``folder`` read as a stream: its Parquet file(s) named ``<name>*.parquet``.
 
     New files matching the name that appear in the folder later are picked up by later
-    micro-batches; the schema is taken from the files present at start.
+    micro-batches.  The schema is taken from the files present at start unless given, so a
+    folder that is still empty needs ``schema``.
     """
     require_folder(spark, folder)
-    schema = spark.read.parquet(os.path.join(folder, f"{name}*.parquet")).schema
+    if schema is None:
+        schema = spark.read.parquet(os.path.join(folder, f"{name}*.parquet")).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

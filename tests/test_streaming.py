@@ -122,3 +122,14 @@ def test_watcher_start_skips_existing_files_across_restarts(spark, data_dir, tmp
     expected = skip_existing_at_start(spark, src)
     got = rs.messages()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_watching_an_empty_folder_with_a_schema(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.01")
+    schema = spark.read.parquet(S.table_path(src, "drop_files")).schema
+    watched = tmp_path / "empty"
+    watched.mkdir()
+    out = str(tmp_path / "out")
+    rs = RouteStream(spark, "bank_response", S.ingest_routes(spark, src), S.fs_events(spark, src), out)
+    rs.start(stream_table(spark, str(watched), S.DROP_FILES, schema=schema)).awaitTermination()
+    assert rs.messages().count() == 0
