@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -12,9 +11,9 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from dropline.session import build_session
 
-    scratch = tempfile.mkdtemp(prefix="dropline-tests-")
-    return build_session("local[*]", app="dropline-tests", shuffle_partitions=8,
-                         extra={"spark.checkpoint.dir": scratch})
+    # The checkpoint folder comes from the session's settings; when none is set, the library
+    # picks a fresh local folder (local mode only).
+    return build_session("local[*]", app="dropline-tests", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
