@@ -12,11 +12,12 @@ zone the job decides:
 * rejects - a name wider than ``name_width`` UTF-16 units ('name_too_long') or bytes that
   are not UTF-8 ('invalid_utf8'); a rejected file is quarantined, the rest go on.
 
-The decision uses light columns only (ids, names, times, and two numbers computed from
-the bytes on the executor that reads them).  The bytes are then read once more for the
-published versions only and turned into lines with ``posexplode``: each file's lines are
-produced by one task, in file order, with no shuffle and no window, and the header's line
-count is the size of the split array.
+The decision uses light columns only: metadata (:func:`meta_facts`) when only lines are
+wanted, plus a line count and a validity flag computed from the bytes in the scan task
+(:func:`file_facts`) for audit and rejects.  Lines come from one pass over the bytes of the
+published versions, turned into lines with ``posexplode``: each file's lines are produced
+by one task, in file order, with no shuffle and no window, and the header's line count is
+the size of the split array.
 """
 
 from __future__ import annotations
@@ -65,6 +66,17 @@ def file_facts(drop_files: DataFrame) -> DataFrame:
     )
 
 
+def meta_facts(drop_files_meta: DataFrame) -> DataFrame:
+    """Version facts from metadata alone (no bytes read): line count and validity unknown.
+
+    Enough to decide what a route publishes - creations, eligibility and name width; the
+    UTF-8 check then happens in the single pass that splits the published files into lines.
+    """
+    return drop_files_meta.where(~F.col("is_dir")).select(
+        "file_id", "zone", "file_name", "modified_at", "size_bytes",
+        F.lit(None).cast("long").alias("line_count"), F.lit(None).cast("boolean").alias("valid_utf8"))
+
+
 def route_facts(drop_files: DataFrame, events: DataFrame | None, routes: DataFrame,
                 bucket_seconds: int = 3600) -> DataFrame:
     """One row per (route, version captured in the route's zone) with the publish decision.
@@ -140,13 +152,16 @@ def stamped_value(stamp_col: str = "stamp_header", width_col: str = "name_width"
 def published_lines(drop_files: DataFrame, facts: DataFrame, facts_stored: bool = False) -> DataFrame:
     """Lines of every published (route, version), header applied on stamped routes.
 
-    The decisions are checkpointed (unless ``facts_stored`` says they already are) and
-    counted, then broadcast to the scan of the bytes when small enough.
+    ``facts`` may come from :func:`meta_facts` (no bytes read yet): files whose bytes are
+    not UTF-8 are dropped here, in the same pass that splits the others.  The decisions are
+    checkpointed (unless ``facts_stored`` says they already are) and counted, then broadcast
+    to the scan of the bytes when small enough.
     Columns: route, topic, file_id, file_name, modified_at, line_no, value.
     """
     chosen = to_publish(facts).select("file_id", "route", "topic", "file_name", "modified_at",
                                       "stamp_header", "name_width")
-    bytes_side = drop_files.where(~F.col("is_dir")).select("file_id", "content")
+    bytes_side = drop_files.where(~F.col("is_dir") & T.is_valid_utf8(T.content_or_empty("content"))).select(
+        "file_id", "content")
     joined = bytes_side.join(checked_broadcast(chosen, materialize=not facts_stored), "file_id")
     lines = explode_lines(joined, ["route", "topic", "file_id", "file_name", "modified_at",
                                    "stamp_header", "name_width"])

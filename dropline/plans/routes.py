@@ -27,20 +27,25 @@ def _routes(spark: SparkSession, folder: str, only: list[str] | None = None) ->
     return r.where(F.col("route").isin(only)) if only else r
 
 
-def _routed_files(spark: SparkSession, folder: str, only: list[str] | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
+def _routed_files(spark: SparkSession, folder: str, only: list[str] | None = None,
+                  with_content: bool = True) -> tuple[DataFrame, DataFrame]:
     """(checked routes, drop_files of their zones): the zone list prunes the Parquet scan."""
     routes, zones = I.checked_routes(_routes(spark, folder, only))
-    return routes, S.drop_files(spark, folder).where(F.col("zone").isin(zones))
+    return routes, S.drop_files(spark, folder, with_content).where(F.col("zone").isin(zones))
 
 
 def ingest(spark: SparkSession, folder: str, only: list[str] | None = None,
            with_events: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(facts, lines) for the chosen routes: decisions per version, and published lines."""
-    routes, files = _routed_files(spark, folder, only)
+    """(decisions, lines) for the chosen routes.
+
+    Decisions come from metadata only (creations, eligibility, name width), so the file
+    bytes are read once: by the pass that checks UTF-8 and splits published files.
+    """
+    routes, zones = I.checked_routes(_routes(spark, folder, only))
+    in_zones = F.col("zone").isin(zones)
     events = S.fs_events(spark, folder) if with_events else None
-    facts = I.route_facts(files, events, routes)
-    return facts, I.published_lines(files, facts)
+    facts = I.decide(I.meta_facts(S.drop_files(spark, folder, with_content=False).where(in_zones)), events, routes)
+    return facts, I.published_lines(S.drop_files(spark, folder).where(in_zones), facts)
 
 
 def _route_result(spark: SparkSession, folder: str, route: str) -> DataFrame:
@@ -161,7 +166,8 @@ def publish_all_routes(spark: SparkSession, folder: str, sink, batch_id: int = 0
     """
     facts, lines = ingest(spark, folder)
     if on_error == "fail":
-        bad = I.rejects(facts).limit(10).collect()
+        routes, files = _routed_files(spark, folder)
+        bad = I.rejects(I.route_facts(files, None, routes)).limit(10).collect()
         if bad:
             raise RejectedFiles(f"{len(bad)}+ files cannot be published, e.g. {[tuple(r) for r in bad[:3]]}")
     msgs = M.in_file_order(M.to_messages(lines, keyed=keyed))
