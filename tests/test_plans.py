@@ -54,3 +54,13 @@ def test_fail_mode_stops_before_publishing(spark, data_dir, tmp_path):
     with pytest.raises(routes.RejectedFiles):
         routes.publish_all_routes(spark, os.path.join(data_dir, "sf0.01"), sink, on_error="fail")
     assert not (tmp_path / "sink").exists()
+
+
+def test_publishing_reads_file_bytes_once(spark, data_dir):
+    facts, lines = routes.ingest(spark, os.path.join(data_dir, "sf0.01"), ["request"])
+
+    def scans_with_content(df):
+        return sum("content" in ln for ln in plan(df).split("\n") if "FileScan" in ln)
+
+    assert scans_with_content(facts) == 0
+    assert scans_with_content(lines) == 1
