@@ -52,6 +52,11 @@ def checked_routes(routes: DataFrame) -> tuple[DataFrame, list[str]]:
     return (F.broadcast(chosen) if len(rows) <= MAX_ROUTES else chosen), zones
 
 
+def _observed_kind(df: DataFrame) -> Column:
+    """CREATE/MODIFY when the source observed it (a folder watcher), else null."""
+    return (F.col("change_kind") if "change_kind" in df.columns else F.lit(None)).cast("string").alias("change_kind")
+
+
 def file_facts(drop_files: DataFrame) -> DataFrame:
     """Light per-version columns, with line count and UTF-8 validity computed from the bytes.
 
@@ -62,7 +67,7 @@ def file_facts(drop_files: DataFrame) -> DataFrame:
     return drop_files.where(~F.col("is_dir")).select(
         "file_id", "zone", "file_name", "modified_at", "size_bytes",
         F.when(valid, T.line_count("content")).alias("line_count"),
-        valid.alias("valid_utf8"),
+        valid.alias("valid_utf8"), _observed_kind(drop_files),
     )
 
 
@@ -74,7 +79,8 @@ def meta_facts(drop_files_meta: DataFrame) -> DataFrame:
     """
     return drop_files_meta.where(~F.col("is_dir")).select(
         "file_id", "zone", "file_name", "modified_at", "size_bytes",
-        F.lit(None).cast("long").alias("line_count"), F.lit(None).cast("boolean").alias("valid_utf8"))
+        F.lit(None).cast("long").alias("line_count"), F.lit(None).cast("boolean").alias("valid_utf8"),
+        _observed_kind(drop_files_meta))
 
 
 def route_facts(drop_files: DataFrame, events: DataFrame | None, routes: DataFrame,
@@ -90,9 +96,16 @@ def route_facts(drop_files: DataFrame, events: DataFrame | None, routes: DataFra
 
 def decide(facts: DataFrame, events: DataFrame | None, routes: DataFrame,
            bucket_seconds: int = 3600) -> DataFrame:
-    """Publish decisions from light version facts (as made by :func:`file_facts`)."""
+    """Publish decisions from light version facts (as made by :func:`file_facts`).
+
+    A creation is inferred from the version chain and delete events, unless the source
+    observed the change itself (``change_kind``), which then decides.
+    """
     deletes = delete_times(events) if events is not None else None
+    if "change_kind" not in facts.columns:
+        facts = facts.withColumn("change_kind", F.lit(None).cast("string"))
     chain = version_chain(facts, deletes, bucket_seconds)
+    chain = chain.withColumn("is_creation", F.coalesce(F.col("change_kind") == "CREATE", F.col("is_creation")))
     routed = chain.join(routes.select(*ROUTE_COLUMNS), "zone")
     kind = F.when(F.col("is_creation"), F.lit("CREATE")).otherwise(F.lit("MODIFY"))
     units = T.utf16_width(F.col("file_name"))

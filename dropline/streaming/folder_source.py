@@ -8,7 +8,9 @@ version, so this source tracks versions itself:
 * a micro-batch covers the files whose (size, mtime) differ between its start and end
   offsets, one input partition per changed file, read on the executors;
 * each emitted row has the ``drop_files`` shape, with ``file_id`` derived from
-  (path, size, mtime) so a retried batch produces the same ids.
+  (path, size, mtime) so a retried batch produces the same ids, plus ``change_kind``:
+  CREATE when the path was absent at the batch's start (new, or deleted and created
+  again), MODIFY when it was present with another size or time.
 
 Limits, inherent to listing-based change capture: the offset grows with the number of files
 in the folder (move processed files away); an edit that keeps both size and time is not
@@ -26,7 +28,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 FORMAT = "dropline_versions"
 SCHEMA = ("file_id long, zone string, dir_path string, file_name string, is_dir boolean, "
-          "size_bytes long, modified_at timestamp, content binary")
+          "size_bytes long, modified_at timestamp, content binary, change_kind string")
 
 
 def _list(path: str) -> dict[str, list[int]]:
@@ -48,9 +50,9 @@ def version_id(path: str, size: int, mtime_ns: int) -> int:
 
 
 class _FilePartition(InputPartition):
-    def __init__(self, path: str, size: int, mtime_ns: int):
+    def __init__(self, path: str, size: int, mtime_ns: int, kind: str):
         super().__init__(path)
-        self.path, self.size, self.mtime_ns = path, size, mtime_ns
+        self.path, self.size, self.mtime_ns, self.kind = path, size, mtime_ns, kind
 
 
 class VersionStreamReader(DataSourceStreamReader):
@@ -71,7 +73,8 @@ class VersionStreamReader(DataSourceStreamReader):
         changed = []
         for path, (size, mtime) in sorted(end.get("files", {}).items()):
             if before.get(path) != [size, mtime]:
-                changed.append(_FilePartition(path, size, mtime))
+                kind = "MODIFY" if path in before else "CREATE"
+                changed.append(_FilePartition(path, size, mtime, kind))
         return changed
 
     def read(self, partition: _FilePartition):
@@ -84,7 +87,7 @@ class VersionStreamReader(DataSourceStreamReader):
             return
         modified = dt.datetime.fromtimestamp(partition.mtime_ns / 1e9, tz=dt.timezone.utc)
         yield (version_id(partition.path, partition.size, partition.mtime_ns), self.zone, self.dir,
-               os.path.basename(partition.path), False, len(content), modified, content)
+               os.path.basename(partition.path), False, len(content), modified, content, partition.kind)
 
     def commit(self, end: dict) -> None:
         return None

@@ -1,7 +1,7 @@
 """A real drop folder that changes between runs of the continuous routes.
 
 A first run sees fourteen request files; before the second, two are moved away, two get a line
-appended and two new ones arrive; a third run sees no change.  Creation-only routes publish each new file once;
+appended and two new ones arrive; a third run sees no change; before a fourth, a file moved away comes back.  Creation-only routes publish each new file once;
 the replaying route republishes the two appended files in whole.
 """
 
@@ -74,3 +74,12 @@ def test_folder_rounds(spark, tmp_path):
 
     r3 = run(spark, folder, out)
     assert published(r3["request"]) == req and published(r3["transformed"]) == trf
+
+    # A file moved away earlier comes back: it is a creation again and publishes again.
+    shutil.move(os.path.join(away, "REQ_00.txt"), folder)
+    os.utime(os.path.join(folder, "REQ_00.txt"), (base + 3000, base + 3000))
+    r4 = run(spark, folder, out)
+    again = [x for x in published(r4["request"]) if x[0] == "REQ_00.txt"]
+    assert len(again) == 2 * 3
+    kinds = {(r.file_name, r.kind) for r in r4["request"].audit().collect() if r.file_name == "REQ_00.txt"}
+    assert kinds == {("REQ_00.txt", "CREATE")}
