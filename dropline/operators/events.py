@@ -63,9 +63,11 @@ def recreated_files(events: DataFrame) -> DataFrame:
 
 
 def publishing_events(events: DataFrame, routes: DataFrame) -> DataFrame:
-    """Events that lead to publishing, per route: creates always, modifies on replaying routes."""
+    """Events that lead to publishing, per route: creates always, modifies on replaying routes.
+
+    ``routes`` is joined as given; pass it through a size check to have it broadcast.
+    """
     ev = distinct_events(events.where(F.col("file_name").isNotNull()))
-    r = routes.select("route", "zone", "replay_on_modify")
-    joined = ev.join(F.broadcast(r), "zone")
+    joined = ev.join(routes.select("route", "zone", "replay_on_modify"), "zone")
     keep = (F.col("kind") == "ENTRY_CREATE") | ((F.col("kind") == "ENTRY_MODIFY") & F.col("replay_on_modify"))
     return joined.where(keep).select("route", "zone", "file_name", "kind", "observed_at")
