@@ -45,3 +45,12 @@ def test_header_and_rejects_on_files(spark, tmp_path):
     assert {(r.file_name, r.reason) for r in rejects.collect()} == {("a" * 33, "name_too_long"),
                                                                     ("bad.txt", "invalid_utf8")}
     assert os.path.exists(folder / "bad.txt")
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 26])
+def test_both_read_paths_drop_a_byte_order_mark(spark, tmp_path, whole_file_bytes):
+    folder = tmp_path / "bom"
+    folder.mkdir()
+    (folder / "b.txt").write_bytes(b"\xef\xbb\xbfD1\r\n\r\nD3\rD4\n")
+    got = sorted((r.line_no, r.value, r.n_lines) for r in read_lines(spark, str(folder), whole_file_bytes).collect())
+    assert got == [(1, "D1", 4), (2, "", 4), (3, "D3", 4), (4, "D4", 4)]
