@@ -83,3 +83,22 @@ def test_bucketed_row_number_equals_plain_window(spark):
     exp = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("p", "off")))
     assert sorted(map(tuple, got.select("k", "p", "off", "n").collect())) == \
         sorted(map(tuple, exp.select("k", "p", "off", "n").collect()))
+
+
+def test_chain_with_a_hot_name_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # 60,000 versions over thirty days; a third of them belong to one name.
+    n = 60_000
+    base = spark.range(n).select(
+        F.col("id").alias("file_id"), F.lit("z").alias("zone"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot.txt")).otherwise(F.concat(F.lit("n"), (F.col("id") % 997).cast("string")))
+        .alias("file_name"),
+        F.timestamp_micros(F.lit(BASE_US) + (F.hash("id") % (30 * 86400)).cast("long") * 1_000_000).alias("modified_at"))
+    got = version_chain(base, None, 3600).select("file_id", "version_no", "prev_file_id")
+    w = Window.partitionBy("zone", "file_name").orderBy("modified_at", "file_id")
+    exp = base.select("file_id", F.row_number().over(w).cast("int").alias("version_no"),
+                      F.lag("file_id").over(w).alias("prev_file_id"))
+    assert got.count() == n
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
