@@ -66,10 +66,14 @@ class RouteStream:
     """
 
     def __init__(self, spark: SparkSession, route: str | None, routes: DataFrame, events: DataFrame | None,
-                 out: str, sink=None, bucket_seconds: int = 3600, start_us: int | None = None):
+                 out: str, sink=None, bucket_seconds: int = 3600, start_us: int | None = None,
+                 topic: str | None = None, checkpoint: str | None = None):
         self.spark = spark
         self.route = route
         self.routes = routes if route is None else routes.where(F.col("route") == route)
+        if topic is not None:
+            self.routes = self.routes.withColumn("topic", F.lit(topic))
+        self.checkpoint = checkpoint
         self.events = events
         self.out = out
         self.sink = sink
@@ -138,7 +142,7 @@ class RouteStream:
 
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (source.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", self.path("checkpoint")))
+                  .option("checkpointLocation", self.checkpoint or self.path("checkpoint")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime=processing_time or "1 minute")
         return writer.start()
