@@ -5,13 +5,16 @@ one folder keep separate progress.  Every micro-batch goes through ``foreachBatc
 
 1. the batch's versions are reduced to light facts (ids, names, times, line count, UTF-8
    validity) counted from the bytes actually read - never from a second read;
-2. those facts are appended to a per-route *versions* table, one folder per batch and
-   name bucket (a hash of the name, one file per bucket);
-3. creation and replay decisions for the batch are made against every version seen so
-   far for the same names - reading only the name buckets the batch touches - and the
-   delete events read whole;
+2. creation and replay decisions for the batch are made against the latest earlier version
+   of each of its names, read from a compacted *summary* (one row per name, snapshotted per
+   name bucket and batch, so a retried batch reads the same snapshot), and the delete events
+   read whole;
+3. the touched buckets' summaries are rewritten as new snapshots for this batch;
 4. messages, rejects and audit rows are written under ``batch_id=<n>`` folders.
 
+A batch costs its own rows plus one summary row per name in the buckets it touches, however
+long the history; a name rewritten all day adds one row, not one per version.
+
 Every write replaces its own ``batch_id`` folder, so a batch that Spark retries after a
 failure rewrites its output instead of duplicating it, and a restart resumes from the
 checkpoint with nothing lost or repeated.  Reading the outputs back gives the same rows as
@@ -31,8 +34,8 @@ from dropline.session import checkpoint_root
 from dropline.sources import tables as S
 from dropline.streaming.sources import stream_table
 
-# Version history is partitioned by a hash of (zone, file_name) into this many buckets, so a
-# batch reads the history of its own names' buckets only.
+# Latest-version summaries are partitioned by a hash of (zone, file_name) into this many
+# buckets, so a batch reads the summaries of its own names' buckets only.
 NAME_BUCKETS = 32
 
 
@@ -103,27 +106,49 @@ class RouteStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
+    def _previous_summaries(self, buckets: list[int], batch_id: int) -> DataFrame | None:
+        """Latest-version summaries of ``buckets`` as of the batch before ``batch_id``.
+
+        Each bucket folder holds one snapshot per batch that touched it; the newest one
+        before this batch is read (a retried batch never sees its own snapshot).
+        """
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path("summary"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        paths = []
+        for b in buckets:
+            folder = jvm.org.apache.hadoop.fs.Path(root, f"name_bucket={b}")
+            if not fs.exists(folder):
+                continue
+            ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
+                   if st.getPath().getName().startswith("batch_id=")]
+            earlier = [i for i in ids if i < batch_id]
+            if earlier:
+                paths.append(f"{self.path('summary')}/name_bucket={b}/batch_id={max(earlier)}")
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.path("summary")).parquet(*paths).select(
+            "zone", "file_name", "modified_at", "file_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         routes = self.checked_routes
         # The batch is read three times (facts, names, lines): keep its rows for the batch's
         # duration, spread over the cores when the source gave few splits.
         files = S.spread(batch.where(F.col("zone").isin(self.zones)), "file_id").persist()
         try:
-            # One file per touched bucket: the light facts are regrouped by bucket before writing.
-            facts_now = I.file_facts(files).withColumn("name_bucket", name_bucket())
-            _write_batch(facts_now.repartition("name_bucket"), self.path("versions"), batch_id, ("name_bucket",))
-            # Decide only for names present in this batch; their whole history takes part.
-            names = files.select("zone", "file_name").distinct()
-            # Only the touched buckets' folders are listed and read; this batch has just
-            # written to each of them, so they all exist.
-            touched = sorted(r[0] for r in names.select(name_bucket()).distinct().collect())
-            versions = self.path("versions")
-            seen = (spark.read.option("basePath", versions)
-                    .parquet(*[f"{versions}/name_bucket={b}" for b in touched])
-                    .where(F.col("batch_id") <= batch_id)
-                    .drop("batch_id", "name_bucket"))
-            history = seen.join(names, ["zone", "file_name"], "left_semi")
+            facts_now = I.file_facts(files).withColumn("name_bucket", name_bucket()).persist()
+            touched = sorted(r[0] for r in facts_now.select("name_bucket").distinct().collect())
+            # History of this batch's names: their latest version before the batch (one row
+            # per name, however often it was rewritten) plus the batch's own versions.
+            previous = self._previous_summaries(touched, batch_id)
+            history = facts_now.drop("name_bucket")
+            if previous is not None:
+                names = facts_now.select("zone", "file_name").distinct()
+                carried = previous.join(names, ["zone", "file_name"], "left_semi").select(
+                    "file_id", "zone", "file_name", "modified_at", F.lit(None).cast("long").alias("size_bytes"),
+                    F.lit(None).cast("long").alias("line_count"), F.lit(None).cast("boolean").alias("valid_utf8"),
+                    F.lit(None).cast("string").alias("change_kind"))
+                history = history.unionByName(carried)
             facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
                 files.select("file_id"), "file_id", "left_semi")
             if self.start_us is not None:
@@ -137,6 +162,16 @@ class RouteStream:
             _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
             if self.sink is not None:
                 self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)
+            # New snapshots of the touched buckets: latest version per name, old and new.
+            latest_now = facts_now.select("zone", "file_name", "modified_at", "file_id", "name_bucket")
+            if previous is not None:
+                latest_now = latest_now.unionByName(previous.withColumn("name_bucket", name_bucket()))
+            summary = latest_now.groupBy("name_bucket", "zone", "file_name").agg(
+                F.max(F.struct("modified_at", "file_id")).alias("_v")).select(
+                "name_bucket", "zone", "file_name", F.col("_v.modified_at").alias("modified_at"),
+                F.col("_v.file_id").alias("file_id"))
+            _write_batch(summary.repartition("name_bucket"), self.path("summary"), batch_id, ("name_bucket",))
+            facts_now.unpersist()
         finally:
             files.unpersist()
 
