@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, token_records
+from dropline.llm import decontamination, secret_scan, token_records
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -38,3 +38,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def hit_words(spans: str) -> Column:
     """Number of words in an array of word spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the credentials in every document and list where they are."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+    fixed = F.filter("secrets", lambda x: x["kind"] != "format")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
