@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, secret_scan, token_records
+from dropline.llm import decontamination, pieces, secret_scan, token_records
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -49,3 +49,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     fixed = F.filter("secrets", lambda x: x["kind"] != "format")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them restores its text."""
+    found = pieces.encode_and_verify(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumn("n_pieces", F.size("piece_ids"))
