@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, pieces, secret_scan, token_records
+from dropline.llm import decontamination, pieces, secret_scan, token_records, toxicity
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -55,3 +55,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them restores its text."""
     found = pieces.encode_and_verify(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return found.withColumn("n_pieces", F.size("piece_ids"))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """Which of ``folds`` parts a document belongs to, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with a tagger that never saw the labels of one third of them."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    tagger = toxicity.learn_tagger(docs, labels.where(fold("doc_id", 3) != 1))
+    return toxicity.score_documents(docs, tagger).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")

@@ -21,7 +21,6 @@ import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,14 +31,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropline.llm.words import slices
+
 MASK = 0xA282EAD8
 _NULL_ID = 0x80
 _HEAD = struct.Struct("<QI")
 _CHECK = struct.Struct("<I")
 _DOC = struct.Struct("<Bq")
-#: Between words, just before a space that starts one: byte-level BPE never joins across it.
-_CUT = re.compile(r"(?= \S)")
-_CACHE_WORDS, _CACHE_LENGTH, _ENCODE_AT_ONCE = 400_000, 64, 20_000
+#: A space that does not start a word: such texts are encoded whole.
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+_CACHE_WORDS, _CACHE_LENGTH, _ENCODE_AT_ONCE, _SLICE = 500_000, 64, 1_000, 2 << 20
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -49,14 +50,22 @@ def masked_check(data: bytes) -> int:
 
 
 class Encoder:
-    """Token ids of texts; a word that occurs again is looked up instead of encoded again."""
+    """Token ids of texts; a word that occurs again is looked up instead of encoded again.
+
+    Byte-level BPE never joins letters across the start of a word that follows a space, so the ids of
+    a text are those of its first word and of each later word with its space.  New words are encoded
+    many at once and told apart by the tokens that begin with a space.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.kind = "H" if self.width == 2 else "I"
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.width = self.kind.itemsize
+        self.spaced = np.zeros(size, dtype=bool)
+        self.spaced[[k for token, k in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -66,23 +75,35 @@ class Encoder:
             _ENCODERS[path] = cls(path)
         return _ENCODERS[path]
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space."""
+        for at in range(0, len(words), _ENCODE_AT_ONCE):
+            part = words[at:at + _ENCODE_AT_ONCE]
+            ids = self._ids([" " + " ".join(part)])[0]
+            cuts = (np.flatnonzero(self.spaced[ids]) * self.width).tolist()
+            if len(cuts) == len(part):
+                packed = ids.tobytes()
+                self.known.update(zip(part, (packed[a:b] for a, b in zip(cuts, [*cuts[1:], len(packed)]))))
+            else:
+                self.known.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed numbers of ``width`` bytes."""
         if len(self.known) > _CACHE_WORDS:
             self.known.clear()
-        for text in texts:
-            words = _CUT.split(text or "")
-            new = list({w for w in words if w not in self.known})
-            long = []
-            for at in range(0, len(new), _ENCODE_AT_ONCE):
-                part = new[at:at + _ENCODE_AT_ONCE]
-                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self.known[word] = array(self.kind, found.ids).tobytes()
-                    if len(word) > _CACHE_LENGTH:
-                        long.append(word)
-            yield b"".join(map(self.known.__getitem__, words))
-            for word in long:
-                del self.known[word]
+        cut = [[] if not t else [t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
+        known = self.known
+        first = iter(self._ids([words.pop(0) for words in cut if words]))
+        new = list(set().union(*cut) - known.keys())
+        self._learn(new)
+        out = [next(first).tobytes() + b"".join(map(known.__getitem__, words)) if text else b"" for text, words in zip(texts, cut)]
+        for word in new:
+            if len(word) > _CACHE_LENGTH:
+                del known[word]
+        return out
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
@@ -101,16 +122,16 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             store.create_dir(path, recursive=True)
             data = store.open_output_stream(f"{path}/{name}", buffer_size=1 << 20)
             index = store.open_output_stream(f"{path}/{name}.index", buffer_size=1 << 16)
-        ids = batch.column(0).to_pylist()
-        texts = (x.as_py() for x in batch.column(1))
-        for key, packed in zip(ids, encoder.encode(texts)):
-            flag = encoder.width | (_NULL_ID if key is None else 0)
-            payload = _DOC.pack(flag, key or 0) + packed + end
-            length = len(payload).to_bytes(8, "little")
-            data.write(length + _CHECK.pack(masked_check(length)) + payload + _CHECK.pack(masked_check(payload)))
-            index.write(at.to_bytes(8, "little"))
-            at += len(payload) + _HEAD.size + _CHECK.size
-            records, tokens = records + 1, tokens + len(packed) // encoder.width + 1
+        for a, b in slices(batch.column(1), _SLICE):
+            ids, texts = (batch.column(k).slice(a, b - a).to_pylist() for k in (0, 1))
+            for key, packed in zip(ids, encoder.encode(texts)):
+                flag = encoder.width | (_NULL_ID if key is None else 0)
+                payload = _DOC.pack(flag, key or 0) + packed + end
+                length = len(payload).to_bytes(8, "little")
+                data.write(length + _CHECK.pack(masked_check(length)) + payload + _CHECK.pack(masked_check(payload)))
+                index.write(at.to_bytes(8, "little"))
+                at += len(payload) + _HEAD.size + _CHECK.size
+                records, tokens = records + 1, tokens + len(packed) // encoder.width + 1
     if data is not None:
         data.close()
         index.close()

@@ -51,9 +51,13 @@ _LOWER[0x41:0x5B] += 0x20
 
 @dataclass
 class Words:
-    """Words of a slice of texts; text ``i`` has the words ``first[i]`` to ``first[i + 1]``."""
+    """Words of a slice of texts; text ``i`` has the words ``first[i]`` to ``first[i + 1]``.
+
+    ``data`` holds the bytes of all texts, text ``i`` from ``byte_at[i]`` on.
+    """
 
     data: np.ndarray
+    byte_at: np.ndarray
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -98,13 +102,13 @@ def split_words(texts: pa.Array, table: np.ndarray = SPACED, lower: bool = False
     start, end = np.flatnonzero(inside & ~joined), np.flatnonzero(last) + 1
     if not len(start):
         none = np.zeros(0, np.int64)
-        return Words(data, np.zeros(len(texts) + 1, np.int64), none, none, np.zeros(0, np.uint64))
+        return Words(data, at, np.zeros(len(texts) + 1, np.int64), none, none, np.zeros(0, np.uint64))
     lead = np.concatenate([[0], start])
     place = np.arange(len(data)) - np.repeat(lead, np.diff(np.append(lead, len(data))))
     parts = _BYTE[data] * _PLACE[place & (_POSITIONS - 1)]
     parts[~inside] = 0
     hashes = mix(np.add.reduceat(parts, start) + (end - start).astype(np.uint64))
-    return Words(data, np.searchsorted(start, at), start, end, hashes)
+    return Words(data, at, np.searchsorted(start, at), start, end, hashes)
 
 
 def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
