@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, pieces, secret_scan, token_records, toxicity
+from dropline.llm import decontamination, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -68,3 +68,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     tagger = toxicity.learn_tagger(docs, labels.where(fold("doc_id", 3) != 1))
     return toxicity.score_documents(docs, tagger).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of 4-word shingles overlap by at least four fifths; keep the first of each group."""
+    found = near_dedup.near_duplicates(read_table(spark, folder, "documents"), n=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 50-word passage that an earlier document has, and report what is left of each document."""
+    found = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
