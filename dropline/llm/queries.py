@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
+from dropline.llm import decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -80,3 +80,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 50-word passage that an earlier document has, and report what is left of each document."""
     found = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    profiles = language_id.learn_profiles(docs.where(fold("doc_id", 5) != 0))
+    return language_id.identify_languages(docs, profiles).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better a model of the documents labelled good predicts each document than a model of all.
+
+    One fifth of the labels is held out, so the score can be compared with them.
+    """
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    models = lm_scoring.learn_models(docs, labels.where((F.col("quality") == 1) & (fold("doc_id", 5) != 0)))
+    return lm_scoring.score_documents(docs, models).withColumn("held_out", fold("doc_id", 5) == 0)

@@ -68,7 +68,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins and the last one ends; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -80,7 +81,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
     """Row ranges of about ``limit`` bytes; a longer text is a range of its own."""
     if not len(texts):
         return
-    _, at = _buffers(texts)
+    _, at = text_bytes(texts)
     begin = 0
     while begin < len(texts):
         stop = max(begin + 1, int(np.searchsorted(at, at[begin] + limit, side="right")) - 1)
@@ -90,7 +91,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def split_words(texts: pa.Array, table: np.ndarray = SPACED, lower: bool = False) -> Words:
     """Cut texts into words; nulls have none.  ``lower`` folds A-Z only."""
-    data, at = _buffers(texts)
+    data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = table[data]
