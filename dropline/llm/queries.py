@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
+from dropline.llm import code_search, decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     models = lm_scoring.learn_models(docs, labels.where((F.col("quality") == 1) & (fold("doc_id", 5) != 0)))
     return lm_scoring.score_documents(docs, models).withColumn("held_out", fold("doc_id", 5) == 0)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten rows whose binary codes are nearest, for every twentieth row against all rows."""
+    codes = code_search.binary_codes(read_table(spark, folder, "embeddings"))
+    return code_search.nearest_codes(codes, codes.where("id % 20 = 0"), 10).withColumnRenamed("id", "vec_id")
