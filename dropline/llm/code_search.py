@@ -26,6 +26,8 @@ from dropline.llm.storage import stored
 BITS = 64
 #: Most values probed in a segment, and queries compared with every code at once.
 PROBES, BLOCK = 3_000, 2_000
+#: Up to so many codes (some 40 MB with their segments) every executor gets the whole index.
+SENT_CODES = 200_000
 
 
 def _code(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -60,9 +62,9 @@ def _masks(width: int, radius: int) -> list[int]:
 
 
 def _segments(code: str, m: int) -> Column:
-    """The segments of a code with their places."""
+    """The segments of a code, each as one number that also tells its place."""
     width = BITS // m
-    return F.explode(F.array(*[F.struct(F.lit(k).alias("segment"), F.shiftrightunsigned(code, k * width).bitwiseAND(F.lit((1 << width) - 1)).alias("value")) for k in range(m)]))
+    return F.explode(F.array(*[F.shiftrightunsigned(code, k * width).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(k << width) for k in range(m)]))
 
 
 def _enough(found: DataFrame, k: int) -> DataFrame:
@@ -87,17 +89,19 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     n = max(2, entries.count())
     m = segments or (8 if n < 1 << 12 else 4 if n < 1 << 24 else 2)
     width = BITS // m
-    index = entries.select("code", "ids", _segments("code", m).alias("s")).select("s.segment", "s.value", "code", "ids")
+    index = entries.select("code", _segments("code", m).alias("segment"))
+    index = F.broadcast(index) if n <= SENT_CODES else index
     queries = stored(queries.select("id", "code").dropna(), "queries")
     pending = queries.select(F.col("code").alias("query")).distinct()
     wanted, done, radius = k + 1, None, 0
+    tasks = 4 * codes.sparkSession.sparkContext.defaultParallelism
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
     while sum(math.comb(width, r) for r in range(radius + 1)) <= min(PROBES, n):
-        probes = pending.select("query", _segments("query", m).alias("s")) \
-            .select("query", "s.segment", F.col("s.value").alias("own"), F.explode(F.lit(_masks(width, radius))).alias("mask")) \
-            .select("query", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
-        near = probes.join(index, ["segment", "value"]).select("query", "code", "ids", distance) \
-            .where(F.col("distance") < m * (radius + 1)).dropDuplicates(["query", "code"])
+        probes = pending.repartition(tasks, "query").select("query", _segments("query", m).alias("own")) \
+            .select("query", F.explode(F.lit(_masks(width, radius))).alias("mask"), "own") \
+            .select("query", F.col("own").bitwiseXOR(F.col("mask")).alias("segment"))
+        near = probes.join(index, "segment").select("query", "code", distance) \
+            .where(F.col("distance") < m * (radius + 1)).distinct().join(entries, "code")
         found = stored(_enough(near, wanted), "near")
         done = found if done is None else done.unionByName(found)
         pending = stored(pending.join(found.select("query").distinct(), "query", "left_anti"), "pending")

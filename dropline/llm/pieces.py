@@ -15,21 +15,23 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from dropline.llm.word_cache import WordCache
 from dropline.llm.words import slices
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_CACHE_WORDS, _CACHE_LENGTH, _CACHE_PAIRS, _SLICE = 400_000, 64, 1_000_000, 1 << 21
+_CACHE_LENGTH, _CACHE_PAIRS, _SLICE = 64, 1_000_000, 1 << 21
 _LOADED: dict[str, Vocabulary] = {}
 
 
@@ -39,7 +41,7 @@ class Vocabulary:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], merges: bool):
         self.pieces, self.byte_ids, self.merges = pieces, byte_ids, merges
         self.longest = max(map(len, pieces), default=1)
-        self.known: dict[str, bytes] = {}
+        self.words = WordCache()
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -102,7 +104,7 @@ class Vocabulary:
                 best = (path[start][0] + found[1], start, piece)
         return best
 
-    def solve(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
+    def solve(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its best pieces, in sorted order."""
         path: list[tuple[float, int, str]] = [(0.0, 0, "")]  # after each letter: score, start of the last piece, the piece
         before, step = "", self._merge_step if self.merges else self._score_step
@@ -133,16 +135,15 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; a text begins with a mark unless it is empty."""
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
         cut = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = {w for words in cut for w in words if w not in self.known}
-        for word, parts in self.solve(list(new)):
-            self.known[word] = array("i", self.ids(parts)).tobytes()
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in cut]
+        new = self.words.missing(set().union(*cut))
+        known = self.words.known
+        for word, parts in self.solve(new):
+            known[word] = array("i", self.ids(parts)).tobytes()
+        out = [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in cut]
         for word in new:
             if len(word) > _CACHE_LENGTH:
-                del self.known[word]
+                del known[word]
         return out
 
     def decoder(self) -> list[bytes]:
@@ -183,10 +184,10 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
 def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     table = Vocabulary.load(model).decoder()
     for batch in batches:
-        texts = []
-        for ids in batch.column(batch.schema.get_field_index("piece_ids")):
-            raw = None if ids.values is None else b"".join(map(table.__getitem__, ids.values.to_pylist()))
-            texts.append(None if raw is None else raw.decode("utf-8", "replace")[1:])
+        column = batch.column(batch.schema.get_field_index("piece_ids"))
+        ids, at = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+        texts = [None if missing else b"".join(map(table.__getitem__, ids[a:b].tolist())).decode("utf-8", "replace")[1:]
+                 for missing, a, b in zip(column.is_null().to_pylist(), at[:-1], at[1:])]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
 
@@ -199,8 +200,13 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     return encoded.mapInArrow(partial(_decode, model=model), _with(encoded.schema, StructField("decoded", StringType())))
 
 
+def _verify(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    for batch in _decode(_encode(batches, model), model):
+        plain = pc.replace_substring(pc.fill_null(batch.column("text"), ""), MARK, " ")
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column("piece_ids"), pc.equal(batch.column("decoded"), plain)], ["id", "piece_ids", "restored"])
+
+
 def encode_and_verify(docs: DataFrame, model: str, doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, piece_ids and whether decoding them gives the text back."""
-    plain = F.coalesce(F.translate("text", MARK, " "), F.lit(""))
-    both = decode_pieces(encode_pieces(docs.select(doc_id, F.col("text").cast("string")), model), model)
-    return both.select(doc_id, "piece_ids", (F.col("decoded") == plain).alias("restored"))
+    """Each document's id, its ``piece_ids`` and whether decoding them gives the text back."""
+    kind = dict(docs.dtypes)[doc_id]
+    return docs.select(doc_id, F.col("text").cast("string")).mapInArrow(partial(_verify, model=model), f"`{doc_id}` {kind}, piece_ids array<int>, restored boolean")

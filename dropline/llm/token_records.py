@@ -31,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dropline.llm.word_cache import WordCache
 from dropline.llm.words import slices
 
 MASK = 0xA282EAD8
@@ -40,7 +41,7 @@ _CHECK = struct.Struct("<I")
 _DOC = struct.Struct("<Bq")
 #: A space that does not start a word: such texts are encoded whole.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-_CACHE_WORDS, _CACHE_LENGTH, _ENCODE_AT_ONCE, _SLICE = 500_000, 64, 1_000, 2 << 20
+_CACHE_LENGTH, _ENCODE_AT_ONCE, _SLICE = 64, 1_000, 2 << 20
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -66,7 +67,7 @@ class Encoder:
         self.width = self.kind.itemsize
         self.spaced = np.zeros(size, dtype=bool)
         self.spaced[[k for token, k in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
+        self.words = WordCache()
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -86,19 +87,17 @@ class Encoder:
             cuts = (np.flatnonzero(self.spaced[ids]) * self.width).tolist()
             if len(cuts) == len(part):
                 packed = ids.tobytes()
-                self.known.update(zip(part, (packed[a:b] for a, b in zip(cuts, [*cuts[1:], len(packed)]))))
+                self.words.known.update(zip(part, (packed[a:b] for a, b in zip(cuts, [*cuts[1:], len(packed)]))))
             else:
-                self.known.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
+                self.words.known.update(zip(part, (x.tobytes() for x in self._ids([" " + w for w in part]))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed numbers of ``width`` bytes."""
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
         cut = [[] if not t else [t] if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
-        known = self.known
         first = iter(self._ids([words.pop(0) for words in cut if words]))
-        new = list(set().union(*cut) - known.keys())
-        self._learn(new)
+        new = self.words.missing(set().union(*cut))
+        self._learn(list(new))
+        known = self.words.known
         out = [next(first).tobytes() + b"".join(map(known.__getitem__, words)) if text else b"" for text, words in zip(texts, cut)]
         for word in new:
             if len(word) > _CACHE_LENGTH:
