@@ -14,19 +14,18 @@ def components(links: DataFrame) -> DataFrame:
     Every node joins its smallest neighbour, links are renamed accordingly, and the rest goes on until
     no link is left.  The number of steps grows with the logarithm of a component's size.
     """
-    edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    names = None
+    edges, steps = links.where("a <> b").select("a", "b"), []
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("to"))
-        nearest = stored(nearest, "nearest")
-        names = nearest.withColumnRenamed("to", "component") if names is None else \
-            names.join(nearest.withColumnRenamed("id", "component"), "component", "left") \
-            .select("id", F.coalesce("to", "component").alias("component"))
-        names = stored(names, "components")
+        nearest = stored(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("to")), "nearest")
+        steps.append(nearest)
         step = lambda side: nearest.select(F.col("id").alias(side), F.col("to").alias(f"{side}_to"))
-        edges = edges.join(step("a"), "a").join(step("b"), "b").where("a_to <> b_to") \
-            .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct()
-        edges = stored(edges, "links")
+        edges = stored(edges.join(step("a"), "a").join(step("b"), "b").where("a_to <> b_to")
+                       .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct(), "links")
         if edges.isEmpty():
-            return names
+            break
+    names = steps[0].withColumnRenamed("to", "component")
+    for nearest in steps[1:]:
+        names = names.join(nearest.withColumnRenamed("id", "component"), "component", "left") \
+            .select("id", F.coalesce("to", "component").alias("component"))
+    return names

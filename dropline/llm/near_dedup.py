@@ -30,8 +30,9 @@ from dropline.llm.storage import semi_join, stored
 from dropline.llm.words import SPACED, Words, mix, seeds, sequence_hashes, slices, split_words
 
 SAMPLES, BAND, BITS = 128, 4, 512
-#: Rounds of comparing with a hub before classes still apart are compared with each other.
-HUB_ROUNDS = 3
+#: Classes still apart are compared with each other once they form at most so many pairs for each row of a
+#: band, or after so many rounds of comparing with hubs.
+PAIRS_A_ROW, HUB_ROUNDS = 20, 6
 #: Texts compared with one copy of a hub's text.
 MEMBERS = 64
 _FLIP = (seeds(31, SAMPLES) >> np.uint64(32)).astype(np.uint32)
@@ -155,30 +156,41 @@ def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
     weight = rows.groupBy("id").agg(F.sum(F.log("size")).alias("weight"))
     rows = stored(rows.join(weight, "id").select("band", "id", "odd", "weight"), "bands")
     texts = stored(semi_join(docs, weight.select("id"), "id"), "compared-texts")
-    done, limit = None, most_bits(percent / 100)
-    for turn in range(HUB_ROUNDS + 1):
-        if done is None:
-            now = rows.withColumn("group", F.col("id"))
-        else:
-            found = components(done.where("similar").select("a", "b"))
-            now = rows.join(found, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        order = F.col("weight") if turn == 0 else F.xxhash64("id", F.lit(turn)).cast("double")
-        apart = now.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group", "odd")).alias("hub")) \
-            .where("low <> high").select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"), F.col("hub.odd").alias("hub_odd"))
-        if turn == HUB_ROUNDS:
-            apart = now.join(apart.select("band"), "band", "left_semi") \
-                .select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("odd").alias("hub_odd"))
-            once = F.col("group") < F.col("hub_group")
-        else:
-            once = F.col("group") != F.col("hub_group")
-        pairs = now.join(apart, "band").where(once & (_differing_bits("odd", "hub_odd") <= limit)).select("hub", "id").distinct()
-        if done is not None:
-            tried = done.select(F.col("a").alias("hub"), F.col("b").alias("id"))
-            pairs = pairs.join(tried, ["hub", "id"], "left_anti").join(tried.select(F.col("id").alias("hub"), F.col("hub").alias("id")), ["hub", "id"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if not pairs.isEmpty():
-            compared = stored(compare_pairs(pairs, texts, n, percent), "compared")
-            done = compared if done is None else done.unionByName(compared)
-        elif done is None:
-            break
-    return done.where("similar").select("a", "b") if done is not None else pairs.select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    limit, compared, turn = most_bits(percent / 100), None, 0
+    now, last = rows.withColumn("group", F.col("id")), False
+    while True:
+        pairs = _within_bands(now, turn, last, limit)
+        if compared is not None:
+            for a, b in (("a", "b"), ("b", "a")):
+                pairs = pairs.join(compared.select(F.col(a).alias("hub"), F.col(b).alias("id")), ["hub", "id"], "left_anti")
+        found = stored(compare_pairs(stored(pairs, "pairs"), texts, n, percent), "compared")
+        compared = found if compared is None else compared.unionByName(found)
+        links = compared.where("similar").select("a", "b")
+        if last:
+            return links
+        now = stored(rows.join(components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "groups")
+        # Pairs of a band less those within its groups.
+        sizes = now.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"))
+        left, size = sizes.agg(F.sum(F.col("all") * F.col("all") - F.col("own")) / 2, F.sum("all")).first()
+        if not left:
+            return links
+        turn += 1
+        last = left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS
+
+
+def _within_bands(rows: DataFrame, turn: int, every: bool, limit: int) -> DataFrame:
+    """Distinct pairs (hub, id) of classes that share a band but no group and have similar sketches.
+
+    Each class is paired with its band's hub: at first the one of most weight, later one at random.  With
+    ``every`` it is paired with all others.
+    """
+    order = F.xxhash64("id", F.lit(turn)).cast("double") if turn else F.col("weight")
+    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group", "odd")).alias("hub")) \
+        .where("low <> high")
+    if every:
+        hubs = rows.join(bands.select("band"), "band", "left_semi").select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("odd").alias("hub_odd"))
+        apart = F.col("group") < F.col("hub_group")
+    else:
+        hubs = bands.select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"), F.col("hub.odd").alias("hub_odd"))
+        apart = F.col("group") != F.col("hub_group")
+    return rows.join(hubs, "band").where(apart & (_differing_bits("odd", "hub_odd") <= limit)).select("hub", "id").distinct()
