@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropline.llm.storage import stored
-from dropline.llm.words import SPACED, Words, sequence_hashes, slices, split_words
+from dropline.llm.words import SPACED, Words, mix, sequence_hashes, slices, split_words
 
 WINDOW, RUN = 50, 10
 #: Two rows of counters, cut into blocks that are added up apart.
@@ -171,8 +171,8 @@ def _settled(gathered: list[tuple], parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "window", "doc", "at", "later_doc", "later_at"])
 
 
-def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of windows that a smaller document has, by document."""
+def _resolve(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Places of windows that a smaller document has, packed by the part of their document."""
     open_windows, doc, at = [], [], []
     numbers = lambda value, kind: np.frombuffer(value.as_buffer(), kind)
     for batch in batches:
@@ -183,12 +183,28 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if open_windows:
         _, found, place, later = _first_by_window(open_windows)
         doc, at = np.concatenate([*doc, found[later]]), np.concatenate([*at, place[later]])
-        order = np.argsort(doc, kind="stable")
-        doc, at = doc[order], at[order]
-        cuts = np.append(np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)), len(doc))
-        for k in range(0, len(cuts) - 1, 10_000):
-            part = list(zip(cuts[k:k + 10_000], cuts[k + 1:k + 10_001]))
-            yield pa.RecordBatch.from_arrays([pa.array([doc[a] for a, _ in part], pa.int64()), pa.array([at[a:b].tobytes() for a, b in part], pa.binary())], ["doc", "places"])
+        part = (mix(doc) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        doc, at, part = doc[order], at[order], part[order]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        pairs = list(zip(cuts[:-1], cuts[1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int64()), pa.array([doc[a:b].tobytes() for a, b in pairs], pa.binary()),
+                                          pa.array([at[a:b].tobytes() for a, b in pairs], pa.binary())], ["part", "docs", "at"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a part, with all its places."""
+    docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        docs += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+        places += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)]
+    doc, at = np.concatenate(docs), np.concatenate(places)
+    order = np.argsort(doc, kind="stable")
+    doc, at = doc[order], at[order]
+    first = np.ones(len(doc), dtype=bool)
+    first[1:] = doc[1:] != doc[:-1]
+    cuts = np.append(np.flatnonzero(first), len(doc))
+    yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]], pa.int64()), pa.array([at[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["doc_id", "places"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -200,7 +216,7 @@ def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
                 keep = np.ones(end - first, dtype=bool)
                 if places[k].is_valid:
                     window = sequence_hashes(words.hashes[first:end], width)
-                    known = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in places[k].values])
+                    known = np.frombuffer(places[k].as_buffer(), np.int32)
                     edge = np.zeros(end - first + 1, np.int64)
                     repeated = np.flatnonzero(np.isin(window, window[known]))  # also where the same document has it again
                     edge[repeated] += 1
@@ -227,7 +243,8 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, run: int = RUN, doc_id:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     picked = known.mapInArrow(partial(_pick, bits=bits, parts=parts, width=width, run=run),
                               "part long, window binary, doc binary, at binary, later_doc binary, later_at binary")
-    places = picked.repartition(parts, "part").mapInArrow(_resolve, "doc long, places binary")
-    places = stored(places.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("places").alias("places")), "repeated-places")
+    places = picked.repartition(parts, "part").mapInArrow(partial(_resolve, parts=parts), "part long, docs binary, at binary") \
+        .repartition(parts, "part").mapInArrow(_by_document, "doc_id long, places binary")
+    places = stored(places, "repeated-places")
     return docs.join(places, "doc_id", "left").select("doc_id", "text", "places") \
         .mapInArrow(partial(_remove, width=width), "doc_id long, n_words long, n_removed long, kept string")
