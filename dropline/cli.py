@@ -9,6 +9,8 @@ the route's topic folder, with rejects and audit beside it::
 
     python -m dropline.cli stream request --tables /data/tables --out /data/out/request \\
         --checkpoint /data/ckpt/request [--topic requests] [--start-us 1775001600000000] [--once]
+
+``--sink`` also publishes messages keyed by file name, to a folder or to ``kafka://host:port``.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from __future__ import annotations
 import argparse
 import sys
 
+from dropline.operators.messages import sink_for
 from dropline.plans import reports, routes
 from dropline.sources import tables as S
-from dropline.streaming.ingest import RouteStream
+from dropline.streaming.ingest import table_stream
 from dropline.streaming.sources import stream_table
 
 
@@ -48,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--checkpoint", help="checkpoint folder (default: <out>/checkpoint)")
     st.add_argument("--topic", help="publish to this topic instead of the route's")
     st.add_argument("--start-us", type=int, help="watcher start time: skip files written before it")
+    st.add_argument("--sink", help="publish keyed messages to this folder or kafka://host:port,...")
     st.add_argument("--max-files-per-trigger", type=int)
     st.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = parser.parse_args(argv)
@@ -56,8 +60,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.mode == "batch":
         batch_jobs()[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
         return 0
-    rs = RouteStream(spark, args.route, S.ingest_routes(spark, args.tables), S.fs_events(spark, args.tables),
-                     args.out, start_us=args.start_us, topic=args.topic, checkpoint=args.checkpoint)
+    rs = table_stream(spark, args.tables, args.route, S.ingest_routes(spark, args.tables), args.out,
+                      sink=sink_for(args.sink) if args.sink else None,
+                      start_us=args.start_us, topic=args.topic, checkpoint=args.checkpoint)
     query = rs.start(stream_table(spark, args.tables, S.DROP_FILES, args.max_files_per_trigger),
                      available_now=args.once)
     query.awaitTermination()

@@ -34,7 +34,12 @@ def encode_charset(text, charset) -> Column:
     expr = F.when(cs.isin("UTF-8", "UTF8"), t.cast("binary"))
     for name in NATIVE_CHARSETS[1:]:
         expr = expr.when(cs == name, F.encode(t, name))
-    return expr.when(cs.isin("WINDOWS-1252", "CP1252"), encode_cp1252(t))
+    return expr.when(cs.isin("WINDOWS-1252", "CP1252"), encode_cp1252(t)).otherwise(_unknown(cs))
+
+
+def _unknown(charset: Column) -> Column:
+    """Stop the job and name a charset that cannot be encoded or decoded; a null charset gives null."""
+    return F.when(charset.isNotNull(), F.raise_error(F.concat(F.lit("unknown charset: "), charset)).cast("binary"))
 
 
 def _is_ascii(t: Column) -> Column:
@@ -88,7 +93,8 @@ def decode_charset(payload, charset) -> Column:
     for name in NATIVE_CHARSETS[1:]:
         expr = expr.when(cs == name, F.decode(b, name))
     latin = F.decode(b, "ISO-8859-1")
-    return expr.when(cs.isin("WINDOWS-1252", "CP1252"), F.translate(latin, _CP1252_AS_LATIN1, _CP1252_SPECIALS))
+    return expr.when(cs.isin("WINDOWS-1252", "CP1252"), F.translate(latin, _CP1252_AS_LATIN1, _CP1252_SPECIALS)) \
+        .otherwise(_unknown(cs).cast("string"))
 
 
 def in_file_order(messages: DataFrame) -> DataFrame:
@@ -102,19 +108,17 @@ def in_file_order(messages: DataFrame) -> DataFrame:
 
 
 class FolderSink:
-    """Offline sink: Parquet under ``<root>/topic=<topic>/batch_id=<n>``.
+    """Offline sink: Parquet under ``<root>/batch_id=<n>/topic=<topic>``.
 
-    Writing a batch replaces only that batch's folders (dynamic partition overwrite), so a
-    retried batch rewrites its own output instead of adding a second copy.
+    Writing a batch replaces that batch's folder as a whole, so a retried batch rewrites its own
+    output instead of adding a second copy, whatever topics it reaches the second time.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def write(self, messages: DataFrame, batch_id: int = 0) -> None:
-        (messages.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("topic", "batch_id").parquet(self.root))
+        messages.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(self.root, f"batch_id={int(batch_id)}"))
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.root)

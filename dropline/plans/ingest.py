@@ -39,17 +39,24 @@ def small_routes(routes: DataFrame) -> DataFrame:
     return checked_broadcast(routes.select(*ROUTE_COLUMNS), MAX_ROUTES, materialize=False)
 
 
-def checked_routes(routes: DataFrame) -> tuple[DataFrame, list[str]]:
+def checked_routes(routes: DataFrame) -> tuple[DataFrame, list[str] | None]:
     """(routes ready to join, zones they watch) from one bounded read of the routes table.
 
-    The zones prune the drop_files scan to the folders that have a route.  The routes are
-    broadcast only when the read proved they are a small table; otherwise they join by
-    shuffle like any other table.
+    The zones prune the drop_files scan to the folders that have a route (see
+    :func:`in_zones`).  The routes are broadcast only when the read proved they are a small
+    table; otherwise they join by shuffle like any other table, and the zones are None: the
+    join alone then leaves out files without a route.
     """
     rows = routes.select("zone").limit(MAX_ROUTES + 1).collect()
-    zones = sorted({r["zone"] for r in rows})
     chosen = routes.select(*ROUTE_COLUMNS)
-    return (F.broadcast(chosen) if len(rows) <= MAX_ROUTES else chosen), zones
+    if len(rows) > MAX_ROUTES:
+        return chosen, None
+    return F.broadcast(chosen), sorted({r["zone"] for r in rows})
+
+
+def in_zones(zones: list[str] | None) -> Column:
+    """Whether a file lies in one of the watched zones; every file may when they are not listed."""
+    return F.lit(True) if zones is None else F.col("zone").isin(zones)
 
 
 def _observed_kind(df: DataFrame) -> Column:

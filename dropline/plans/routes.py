@@ -31,7 +31,7 @@ def _routed_files(spark: SparkSession, folder: str, only: list[str] | None = Non
                   with_content: bool = True) -> tuple[DataFrame, DataFrame]:
     """(checked routes, drop_files of their zones): the zone list prunes the Parquet scan."""
     routes, zones = I.checked_routes(_routes(spark, folder, only))
-    return routes, S.drop_files(spark, folder, with_content).where(F.col("zone").isin(zones))
+    return routes, S.drop_files(spark, folder, with_content).where(I.in_zones(zones))
 
 
 def ingest(spark: SparkSession, folder: str, only: list[str] | None = None,
@@ -42,7 +42,7 @@ def ingest(spark: SparkSession, folder: str, only: list[str] | None = None,
     bytes are read once: by the pass that checks UTF-8 and splits published files.
     """
     routes, zones = I.checked_routes(_routes(spark, folder, only))
-    in_zones = F.col("zone").isin(zones)
+    in_zones = I.in_zones(zones)
     events = S.fs_events(spark, folder) if with_events else None
     facts = I.decide(I.meta_facts(S.drop_files(spark, folder, with_content=False).where(in_zones)), events, routes)
     return facts, I.published_lines(S.drop_files(spark, folder).where(in_zones), facts)

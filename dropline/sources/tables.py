@@ -62,3 +62,13 @@ def remote_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TOPIC_MESSAGES)
+
+
+def all_fs_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of every file named ``fs_events*.parquet``, as a stream of the table reads them."""
+    return spark.read.parquet(os.path.join(folder, f"{FS_EVENTS}*.parquet"))
+
+
+def all_drop_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured versions of every file named ``drop_files*.parquet``."""
+    return spark.read.parquet(os.path.join(folder, f"{DROP_FILES}*.parquet"))

@@ -10,7 +10,8 @@ to one task:
 
 1. every line gets ``monotonically_increasing_id()`` right at the scan; inside one split
    (a contiguous byte range of one file, ``_metadata.file_block_start``) the ids are
-   consecutive and in file order;
+   consecutive and in file order.  The scanned lines are stored, so that the counts and the
+   lines below come from the same splits (a second scan may split the files differently);
 2. one row per split carries its line count and first id - a tiny aggregate;
 3. a window over the splits of each file (one row per split, not per line) turns counts
    into offsets and the file's total;
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dropline.functions import text as T
 from dropline.operators.joins import checked_broadcast
+from dropline.session import scratch_path
 
 # Offsets rows are one per file split; this bounds what is broadcast back to the lines.
 MAX_SPLIT_ROWS = 5_000_000
@@ -75,13 +77,16 @@ def _has_files_over(spark: SparkSession, paths: str | list[str], size: int) -> b
 
 def _read_split_lines(spark: SparkSession, paths: str | list[str], file_filter) -> DataFrame:
     """Split-aware numbering for the files selected by ``file_filter`` (see module notes)."""
-    raw = spark.read.text(paths).where(file_filter).select(
+    scanned = spark.read.text(paths).where(file_filter).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("_raw_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         "value",
     )
+    stored = scratch_path(spark, "text-lines")
+    scanned.write.parquet(stored)
+    raw = spark.read.schema(scanned.schema).parquet(stored)
     splits = raw.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"),
         F.min(F.is_valid_utf8("value").cast("int")).alias("_valid"))

@@ -5,25 +5,25 @@ one folder keep separate progress.  Every micro-batch goes through ``foreachBatc
 
 1. the batch's versions are reduced to light facts (ids, names, times, line count, UTF-8
    validity) counted from the bytes actually read - never from a second read;
-2. creation and replay decisions for the batch are made against the latest earlier version
-   of each of its names, read from a compacted *summary* (one row per name, snapshotted per
-   name bucket and batch, so a retried batch reads the same snapshot), and the delete events
-   read whole;
-3. the touched buckets' summaries are rewritten as new snapshots for this batch;
-4. messages, rejects and audit rows are written under ``batch_id=<n>`` folders.
-
-A batch costs its own rows plus one summary row per name in the buckets it touches, however
-long the history; a name rewritten all day adds one row, not one per version.
-
-Every write replaces its own ``batch_id`` folder, so a batch that Spark retries after a
-failure rewrites its output instead of duplicating it, and a restart resumes from the
-checkpoint with nothing lost or repeated.  Reading the outputs back gives the same rows as
-the batch job in :mod:`dropline.plans.routes`.
+2. creation and replay decisions are made for the whole known history of the batch's names,
+   from a log of light version rows partitioned by name bucket, and the delete events of
+   those names, read anew for each batch;
+3. an earlier version may turn out to be decided wrongly, because a version written before it
+   or a delete event arrived late.  It is decided again: its lines are taken back, or read
+   again from the captured table and published;
+4. messages, rejects, audit rows and new log rows are written under ``batch_id=<n>`` folders.
+
+Every write replaces its own ``batch_id`` folder as a whole, so a batch that Spark retries
+after a failure rewrites its output instead of duplicating it, also when its input has changed
+since, and a restart resumes from the checkpoint with nothing lost or repeated.  Reading the
+outputs back gives the same rows as the batch job in :mod:`dropline.plans.routes`.  A sink
+receives corrections as further messages; what it has taken it keeps.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,12 @@ from dropline.session import checkpoint_root
 from dropline.sources import tables as S
 from dropline.streaming.sources import stream_table
 
-# Latest-version summaries are partitioned by a hash of (zone, file_name) into this many
-# buckets, so a batch reads the summaries of its own names' buckets only.
-NAME_BUCKETS = 32
+# The version log is partitioned by a hash of (zone, file_name) into this many buckets, so a
+# batch reads its own names' buckets only.
+NAME_BUCKETS = 256
+LOG = ("file_id long, zone string, file_name string, modified_at timestamp, size_bytes long, line_count long, "
+       "valid_utf8 boolean, change_kind string, created boolean, name_bucket int, batch_id long")
+LOG_COLUMNS = ["zone", "file_name", "modified_at", "size_bytes", "line_count", "valid_utf8", "change_kind", "created"]
 
 
 def name_bucket() -> "F.Column":
@@ -44,10 +47,8 @@ def name_bucket() -> "F.Column":
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace this batch's folder under ``path`` (idempotent under retries)."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").parquet(path))
+    """Replace all that ``path`` holds of this batch (idempotent under retries)."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(path, f"batch_id={int(batch_id)}"))
 
 
 def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,27 +58,33 @@ def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class RouteStream:
     """One route's continuous ingest (or every route's, with ``route=None``), with outputs and
     checkpoint under ``out``.
 
-    ``events`` is the ``fs_events`` table, read whole at each batch (``None`` decides without
-    delete events), and ``routes`` is the routes table; only the row named ``route`` is used.
+    ``events`` is the ``fs_events`` table or a function that opens it, called for every batch so
+    that later events count (``None`` decides without delete events).  ``routes`` is the routes
+    table; only the row named ``route`` is used.  ``captured`` opens the table of captured files,
+    from which a version is read again if a late event makes it a creation.  With
+    ``lines=False`` only audit and rejects are written.
     """
 
-    def __init__(self, spark: SparkSession, route: str | None, routes: DataFrame, events: DataFrame | None,
+    def __init__(self, spark: SparkSession, route: str | None, routes: DataFrame, events: DataFrame | Callable[[], DataFrame] | None,
                  out: str, sink=None, bucket_seconds: int = 3600, start_us: int | None = None,
-                 topic: str | None = None, checkpoint: str | None = None):
+                 topic: str | None = None, checkpoint: str | None = None,
+                 captured: Callable[[], DataFrame] | None = None, lines: bool = True):
         self.spark = spark
         self.route = route
         self.routes = routes if route is None else routes.where(F.col("route") == route)
         if topic is not None:
             self.routes = self.routes.withColumn("topic", F.lit(topic))
         self.checkpoint = checkpoint
-        self.events = events
+        self.events = events if events is None or callable(events) else lambda: events
+        self.captured = captured
+        self.lines = lines
         self.out = out
         self.sink = sink
         self.bucket_seconds = bucket_seconds
@@ -106,75 +113,67 @@ class RouteStream:
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
-    def _previous_summaries(self, buckets: list[int], batch_id: int) -> DataFrame | None:
-        """Latest-version summaries of ``buckets`` as of the batch before ``batch_id``.
-
-        Each bucket folder holds one snapshot per batch that touched it; the newest one
-        before this batch is read (a retried batch never sees its own snapshot).
-        """
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path("summary"))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        paths = []
-        for b in buckets:
-            folder = jvm.org.apache.hadoop.fs.Path(root, f"name_bucket={b}")
-            if not fs.exists(folder):
-                continue
-            ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(folder)
-                   if st.getPath().getName().startswith("batch_id=")]
-            earlier = [i for i in ids if i < batch_id]
-            if earlier:
-                paths.append(f"{self.path('summary')}/name_bucket={b}/batch_id={max(earlier)}")
-        if not paths:
-            return None
-        return self.spark.read.option("basePath", self.path("summary")).parquet(*paths).select(
-            "zone", "file_name", "modified_at", "file_id")
+    def _new_deletes(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Names with a delete event that reached the table after the batch before this one read it."""
+        seen = _read_output(self.spark, self.path("events_read"), "received_at timestamp, batch_id long")
+        last = seen.where(F.col("batch_id") < int(batch_id)).agg(F.max("received_at")).first()[0]
+        _write_batch(events.agg(F.max("received_at").alias("received_at")), self.path("events_read"), batch_id)
+        late = (F.col("kind") == "ENTRY_DELETE") & F.col("file_name").isNotNull()
+        return events.where(late & (F.col("received_at") > F.lit(last)) if last else F.lit(False)).select("zone", "file_name").distinct()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        routes = self.checked_routes
-        # The batch is read three times (facts, names, lines): keep its rows for the batch's
+        # The batch is read more than once (facts, lines): keep its rows for the batch's
         # duration, spread over the cores when the source gave few splits.
-        files = S.spread(batch.where(F.col("zone").isin(self.zones)), "file_id").persist()
+        files = S.spread(batch.where(I.in_zones(self.zones)), "file_id").persist()
+        now = I.file_facts(files).persist()
         try:
-            facts_now = I.file_facts(files).withColumn("name_bucket", name_bucket()).persist()
-            touched = sorted(r[0] for r in facts_now.select("name_bucket").distinct().collect())
-            # History of this batch's names: their latest version before the batch (one row
-            # per name, however often it was rewritten) plus the batch's own versions.
-            previous = self._previous_summaries(touched, batch_id)
-            history = facts_now.drop("name_bucket")
-            if previous is not None:
-                names = facts_now.select("zone", "file_name").distinct()
-                carried = previous.join(names, ["zone", "file_name"], "left_semi").select(
-                    "file_id", "zone", "file_name", "modified_at", F.lit(None).cast("long").alias("size_bytes"),
-                    F.lit(None).cast("long").alias("line_count"), F.lit(None).cast("boolean").alias("valid_utf8"),
-                    F.lit(None).cast("string").alias("change_kind"))
-                history = history.unionByName(carried)
-            facts = I.decide(history, self.events, routes, self.bucket_seconds).join(
-                files.select("file_id"), "file_id", "left_semi")
+            events = self.events() if self.events else None
+            names = now.select("zone", "file_name").distinct()
+            if events is not None:
+                names = names.union(self._new_deletes(events, batch_id)).distinct()
+            names = names.withColumn("name_bucket", name_bucket()).checkpoint(eager=True)
+            touched = [r[0] for r in names.select("name_bucket").distinct().collect()]
+            earlier = _read_output(self.spark, self.path("versions"), LOG) \
+                .where((F.col("batch_id") < int(batch_id)) & F.col("name_bucket").isin(touched)) \
+                .join(names.select("zone", "file_name"), ["zone", "file_name"], "left_semi") \
+                .groupBy("file_id").agg(F.max_by(F.struct(*LOG_COLUMNS), "batch_id").alias("v")).select("file_id", "v.*")
+            earlier = earlier.join(now.select("file_id"), "file_id", "left_anti").checkpoint(eager=True)
+            if events is not None:
+                events = events.join(names.select("zone", "file_name"), ["zone", "file_name"], "left_semi")
+            history = now.unionByName(earlier.drop("created"))
+            # New versions, and earlier ones that are now seen differently.
+            decided = I.decide(history, events, self.checked_routes, self.bucket_seconds) \
+                .join(earlier.select("file_id", "created"), "file_id", "left") \
+                .where(F.col("created").isNull() | (F.col("created") != (F.col("kind") == "CREATE"))).checkpoint(eager=True)
+            facts = decided
             if self.start_us is not None:
-                facts = facts.where(F.col("modified_at") > F.timestamp_micros(F.lit(self.start_us)))
-            facts = facts.checkpoint(eager=True)
-            _write_batch(I.rejects(facts), self.path("rejects"), batch_id)
+                facts = decided.where(F.col("modified_at") > F.timestamp_micros(F.lit(self.start_us)))
+            revised = facts.where(F.col("created").isNotNull())
+            _write_batch(I.rejects(facts.where(F.col("created").isNull())), self.path("rejects"), batch_id)
             _write_batch(I.audit(facts), self.path("audit"), batch_id)
-            lines = I.published_lines(files, facts, facts_stored=True)
-            msgs = (lines.select("topic", "file_id", "file_name", "line_no", "value") if self.route is None
-                    else I.route_messages(lines, self.route))
-            _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
-            if self.sink is not None:
-                self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)
-            # New snapshots of the touched buckets: latest version per name, old and new.
-            latest_now = facts_now.select("zone", "file_name", "modified_at", "file_id", "name_bucket")
-            if previous is not None:
-                latest_now = latest_now.unionByName(previous.withColumn("name_bucket", name_bucket()))
-            summary = latest_now.groupBy("name_bucket", "zone", "file_name").agg(
-                F.max(F.struct("modified_at", "file_id")).alias("_v")).select(
-                "name_bucket", "zone", "file_name", F.col("_v.modified_at").alias("modified_at"),
-                F.col("_v.file_id").alias("file_id"))
-            _write_batch(summary.repartition("name_bucket"), self.path("summary"), batch_id, ("name_bucket",))
-            facts_now.unpersist()
+            _write_batch(revised.where(~F.col("publishes")).select("topic", "file_id"), self.path("retracted"), batch_id)
+            if self.lines:
+                self._publish(files, facts, revised, batch_id)
+            kinds = decided.select("file_id", (F.col("kind") == "CREATE").alias("created")).distinct()
+            seen = history.join(kinds, "file_id").withColumn("name_bucket", name_bucket())
+            _write_batch(seen.repartition("name_bucket"), self.path("versions"), batch_id, ("name_bucket",))
         finally:
+            now.unpersist()
             files.unpersist()
 
+    def _publish(self, files: DataFrame, facts: DataFrame, revised: DataFrame, batch_id: int) -> None:
+        """Write the lines of the batch's published versions and of earlier ones that must be published after all."""
+        late = revised.where("publishes").select("file_id").distinct()
+        if self.captured is not None and not late.isEmpty():
+            again = self.captured().join(late, "file_id", "left_semi")
+            files = files.select("file_id", "is_dir", "content").unionByName(again.select("file_id", "is_dir", "content"))
+        lines = I.published_lines(files, facts, facts_stored=True)
+        msgs = (lines.select("topic", "file_id", "file_name", "line_no", "value") if self.route is None
+                else I.route_messages(lines, self.route))
+        _write_batch(M.in_file_order(msgs), self.path("messages"), batch_id, ("topic",))
+        if self.sink is not None:
+            self.sink.write(M.in_file_order(M.to_messages(lines)), batch_id)
+
     def start(self, source: DataFrame, available_now: bool = True, processing_time: str | None = None):
         writer = (source.writeStream.foreachBatch(self.process)
                   .option("checkpointLocation", self.checkpoint or self.path("checkpoint")))
@@ -183,14 +182,21 @@ class RouteStream:
         return writer.start()
 
     def messages(self) -> DataFrame:
-        return _read_output(self.spark, self.path("messages"),
-                            "topic string, file_id long, file_name string, line_no long, value string, batch_id long"
-                            ).select("topic", "file_id", "file_name", "line_no", "value")
+        """All lines published so far, without those taken back."""
+        lines = _read_output(self.spark, self.path("messages"),
+                             "file_id long, file_name string, line_no long, value string, topic string, batch_id long")
+        back = _read_output(self.spark, self.path("retracted"), "topic string, file_id long, batch_id long") \
+            .groupBy("topic", "file_id").agg(F.max("batch_id").alias("taken_back"))
+        return lines.join(back, ["topic", "file_id"], "left").where(F.col("taken_back").isNull() | (F.col("batch_id") > F.col("taken_back"))) \
+            .select("topic", "file_id", "file_name", "line_no", "value")
 
     def audit(self) -> DataFrame:
-        return _read_output(self.spark, self.path("audit"),
+        """One row per route and version: the latest decision."""
+        columns = ["file_name", "kind", "line_count", "published"]
+        rows = _read_output(self.spark, self.path("audit"),
                             "route string, file_id long, file_name string, kind string, line_count long, "
-                            "published long, batch_id long").drop("batch_id")
+                            "published long, batch_id long")
+        return rows.groupBy("route", "file_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("v")).select("route", "file_id", "v.*")
 
     def rejects(self) -> DataFrame:
         return _read_output(self.spark, self.path("rejects"),
@@ -198,6 +204,12 @@ class RouteStream:
                             ).drop("batch_id")
 
 
+def table_stream(spark: SparkSession, folder: str, route: str | None, routes: DataFrame, out: str, **options) -> RouteStream:
+    """A route stream over the tables of ``folder``, which are opened again for every batch."""
+    return RouteStream(spark, route, routes, lambda: S.all_fs_events(spark, folder), out,
+                       captured=lambda: S.all_drop_files(spark, folder), **options)
+
+
 def start_route_streams(spark: SparkSession, folder: str, outs: dict[str, str],
                         max_files_per_trigger: int | None = None, sink=None) -> list[tuple[RouteStream, object]]:
     """Start one streaming query per route (``outs`` maps route to its output folder).
@@ -205,10 +217,9 @@ def start_route_streams(spark: SparkSession, folder: str, outs: dict[str, str],
     The queries run side by side, each with its own checkpoint, over one shared source.
     """
     routes = S.ingest_routes(spark, folder)
-    events = S.fs_events(spark, folder)
     started = []
     for route, out in outs.items():
-        rs = RouteStream(spark, route, routes, events, out, sink)
+        rs = table_stream(spark, folder, route, routes, out, sink=sink)
         started.append((rs, rs.start(stream_table(spark, folder, S.DROP_FILES, max_files_per_trigger))))
     return started
 

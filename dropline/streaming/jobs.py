@@ -3,7 +3,7 @@
 Each job starts its streaming query on the folder's tables with a fresh output and
 checkpoint folder under the session's checkpoint root, lets it consume everything available
 (``availableNow``), and returns its output read back as a DataFrame.  Restarting a job on the
-same output folder resumes from its checkpoint; :class:`RouteStream` and the monitor
+same output folder resumes from its checkpoint; :class:`dropline.streaming.ingest.RouteStream` and the monitor
 functions are the pieces to use for a long-running deployment.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dropline.session import scratch_path
 from dropline.sources import tables as S
 from dropline.streaming import monitors as MON
-from dropline.streaming.ingest import RouteStream, run_route_stream
+from dropline.streaming.ingest import run_route_stream, table_stream
 from dropline.streaming.sources import stream_table
 
 # A name width no real name reaches, for readers that accept every name.
@@ -44,8 +44,7 @@ def il_response_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest audit maintained continuously: one stream over every route of the routes table,
     appending one audit row per route and processed version at each batch, idempotently."""
-    rs = RouteStream(spark, None, S.ingest_routes(spark, folder), S.fs_events(spark, folder),
-                     scratch_path(spark, "audit-stream"))
+    rs = table_stream(spark, folder, None, S.ingest_routes(spark, folder), scratch_path(spark, "audit-stream"), lines=False)
     rs.start(stream_table(spark, folder, S.DROP_FILES)).awaitTermination()
     return rs.audit()
 
@@ -60,7 +59,7 @@ def file_arrival_stream(spark: SparkSession, folder: str, zone: str = "bank") ->
         [("arrivals", zone, "arrivals", False, False, UNLIMITED_WIDTH, "UTF-8")],
         "route string, zone string, topic string, stamp_header boolean, replay_on_modify boolean, "
         "name_width int, charset string")
-    rs = RouteStream(spark, "arrivals", watch, S.fs_events(spark, folder), scratch_path(spark, "arrivals"))
+    rs = table_stream(spark, folder, "arrivals", watch, scratch_path(spark, "arrivals"))
     rs.start(stream_table(spark, folder, S.DROP_FILES)).awaitTermination()
     return rs.messages().select("file_id", "file_name", "line_no", "value")
 

@@ -64,3 +64,13 @@ def test_publishing_reads_file_bytes_once(spark, data_dir):
 
     assert scans_with_content(facts) == 0
     assert scans_with_content(lines) == 1
+
+
+def test_a_long_routes_table_changes_no_result(spark, data_dir, monkeypatch):
+    from dropline.plans import ingest
+
+    folder = os.path.join(data_dir, "sf0.001")
+    count = lambda: {(r.route, r["count"]) for r in routes.all_routes_ingest(spark, folder).groupBy("route").count().collect()}
+    expected = count()
+    monkeypatch.setattr(ingest, "MAX_ROUTES", 1)
+    assert count() == expected and len(expected) == 4

@@ -133,3 +133,64 @@ def test_watching_an_empty_folder_with_a_schema(spark, data_dir, tmp_path):
     rs = RouteStream(spark, "bank_response", S.ingest_routes(spark, src), S.fs_events(spark, src), out)
     rs.start(stream_table(spark, str(watched), S.DROP_FILES, schema=schema)).awaitTermination()
     assert rs.messages().count() == 0
+
+
+@pytest.fixture
+def versions(spark, tmp_path):
+    """A made-up folder of tables whose versions and events arrive in the order a test gives."""
+    folder = str(tmp_path / "tables")
+    os.makedirs(folder)
+    spark.createDataFrame([("r", "in", "t", False, False, 32, "UTF-8")], "route string, zone string, topic string, stamp_header boolean, "
+                          "replay_on_modify boolean, name_width int, charset string").write.parquet(f"{folder}/ingest_routes.parquet")
+
+    def event(k, kind, hour, received):
+        spark.createDataFrame([("in", "a.txt", kind, 1, hour * 3600, received * 3600)], "zone string, file_name string, kind string, event_count int, o long, r long") \
+            .selectExpr("zone", "file_name", "kind", "event_count", "timestamp_seconds(o) observed_at", "timestamp_seconds(r) received_at", "'w' watcher") \
+            .write.parquet(f"{folder}/fs_events_{k}.parquet")
+
+    def version(k, hour, name="a.txt", content=None):
+        rows = [(k, "in", "/in", name, False, 1, hour * 3600, content or f"v{hour}".encode())]
+        df = spark.createDataFrame(rows, "file_id long, zone string, dir_path string, file_name string, is_dir boolean, size_bytes long, m long, content binary") \
+            .selectExpr("file_id", "zone", "dir_path", "file_name", "is_dir", "size_bytes", "timestamp_seconds(m) modified_at", "content")
+        df.write.parquet(f"{folder}/drop_files_{k}.parquet")
+        return df
+
+    event(0, "ENTRY_CREATE", 0, 0)
+    return folder, event, version
+
+
+def stream_of(spark, folder, out):
+    from dropline.streaming.ingest import table_stream
+
+    return table_stream(spark, folder, "r", S.ingest_routes(spark, folder), out)
+
+
+def test_late_versions_end_as_the_batch_job_has_them(spark, versions, tmp_path):
+    folder, _, version = versions
+    rs = stream_of(spark, folder, str(tmp_path / "out"))
+    rs.process(version(1, 2).union(version(2, 4)), 0)
+    assert [r.value for r in rs.messages().collect()] == ["v2"]
+    rs.process(version(3, 3), 1)  # between the two: a modification
+    assert [r.value for r in rs.messages().collect()] == ["v2"]
+    rs.process(version(4, 1), 2)  # before both: the true creation
+    assert [r.value for r in rs.messages().collect()] == ["v1"]
+    assert {r.file_id: r.kind for r in rs.audit().collect()} == {1: "MODIFY", 2: "MODIFY", 3: "MODIFY", 4: "CREATE"}
+
+
+def test_a_late_delete_event_publishes_the_file_created_again(spark, versions, tmp_path):
+    folder, event, version = versions
+    rs = stream_of(spark, folder, str(tmp_path / "out"))
+    rs.process(version(1, 1).union(version(2, 5)), 0)
+    assert [r.value for r in rs.messages().collect()] == ["v1"]
+    event(1, "ENTRY_DELETE", 3, 9)
+    rs.process(version(3, 6, "b.txt"), 1)
+    assert sorted(r.value for r in rs.messages().collect()) == ["v1", "v5", "v6"]
+
+
+def test_a_retried_batch_leaves_nothing_of_its_first_attempt(spark, versions, tmp_path):
+    folder, _, version = versions
+    rs = stream_of(spark, folder, str(tmp_path / "out"))
+    rs.process(version(1, 1), 0)
+    assert rs.messages().count() == 1
+    rs.process(version(2, 1, content=b"\xff"), 0)  # the same batch, but the file is no longer readable
+    assert rs.messages().count() == 0 and [r.file_id for r in rs.rejects().collect()] == [2]

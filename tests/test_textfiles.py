@@ -54,3 +54,17 @@ def test_both_read_paths_drop_a_byte_order_mark(spark, tmp_path, whole_file_byte
     (folder / "b.txt").write_bytes(b"\xef\xbb\xbfD1\r\n\r\nD3\rD4\n")
     got = sorted((r.line_no, r.value, r.n_lines) for r in read_lines(spark, str(folder), whole_file_bytes).collect())
     assert got == [(1, "D1", 4), (2, "", 4), (3, "D3", 4), (4, "D4", 4)]
+
+
+def test_splits_that_change_after_the_job_is_built_lose_no_line(spark, tmp_path):
+    (tmp_path / "big.txt").write_text("\n".join(str(n) for n in range(1, 50001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        lines = read_lines(spark, str(tmp_path / "big.txt"), 0)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        assert lines.where(F.col("line_no") == F.col("value").cast("long")).count() == 50000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
