@@ -1,9 +1,9 @@
 """Group near-duplicate documents with MinHash bands, odd sketches and an exact check.
 
 1. Documents with the same set of word shingles form one class; its smallest id stands for it.
-2. Each class has 128 MinHash samples.  Four consecutive samples make a band; classes that share a
-   band may be similar.
-3. An odd sketch folds the samples into 512 parity bits.  The XOR of two sketches has few bits set if
+2. Each class has 256 MinHash samples.  Of the first half four consecutive samples make a band; classes
+   that share a band may be similar.
+3. An odd sketch folds all samples into 1,024 parity bits.  The XOR of two sketches has few bits set if
    the sets are alike, which drops unlikely pairs before any text moves.
 4. The shingle sets of the remaining pairs are compared in full.
 
@@ -29,10 +29,10 @@ from dropline.llm.components import components
 from dropline.llm.storage import semi_join, stored
 from dropline.llm.words import SPACED, Words, mix, seeds, sequence_hashes, slices, split_words
 
-SAMPLES, BAND, BITS = 128, 4, 512
-#: Classes still apart are compared with each other once they form at most so many pairs for each row of a
-#: band, or after so many rounds of comparing with hubs.
-PAIRS_A_ROW, HUB_ROUNDS = 20, 6
+SAMPLES, BANDED, BAND, BITS = 256, 128, 4, 1024
+#: The sketches of classes still apart are compared with each other once they form at most so many pairs for
+#: each row of a band, once hubs link no more, or after so many rounds of comparing with hubs.
+PAIRS_A_ROW, HUB_ROUNDS = 1_000, 6
 #: Texts compared with one copy of a hub's text.
 MEMBERS = 64
 _FLIP = (seeds(31, SAMPLES) >> np.uint64(32)).astype(np.uint32)
@@ -67,9 +67,12 @@ def odd_sketch(least: np.ndarray) -> np.ndarray:
 
 
 def most_bits(similarity: float) -> int:
-    """XOR bits that sets of at least this similarity practically never exceed."""
-    apart = SAMPLES * (1 - similarity) + 5 * math.sqrt(SAMPLES * similarity * (1 - similarity))
-    return math.ceil(BITS / 2 * (1 - math.exp(-4 * apart / BITS)) + 3 * math.sqrt(BITS / 8))
+    """XOR bits that sets of at least this similarity practically never exceed: 4.5 deviations above the mean."""
+    apart = SAMPLES * (1 - similarity)
+    left = math.exp(-4 * apart / BITS)
+    by_samples = 2 * left * math.sqrt(SAMPLES * similarity * (1 - similarity))
+    by_folding = 2 * apart * math.sqrt(2 / BITS)
+    return math.ceil(BITS / 2 * (1 - left) + 4.5 * math.hypot(by_samples, by_folding))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -81,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
                 if len(shingles):
                     least = samples(shingles)
                     keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    band = least.reshape(-1, BAND).astype(np.uint64)
+                    band = least[:BANDED].reshape(-1, BAND).astype(np.uint64)
                     number = np.arange(len(band), dtype=np.uint64)
                     for column in band.T:
                         number = mix(number * np.uint64(0x9E3779B97F4A7C15) + column)
@@ -139,7 +142,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     sketches = stored(docs.mapInArrow(partial(_sketch, n=n), "id long, n_shingles long, same binary, bands array<long>, odd array<long>"), "sketches")
     known = sketches.where("n_shingles > 0 and id is not null")
     classes = stored(known.groupBy("same").agg(F.min("id").alias("first")), "classes")
-    heads = known.select("id", "bands", "odd").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    heads = known.select("id", "n_shingles", "bands", "odd").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     links = link_classes(heads, docs, n, percent)
     groups = classes.join(components(links).withColumnRenamed("id", "first"), "first", "left") \
         .select("same", F.coalesce("component", "first").alias("component_id"))
@@ -149,17 +152,17 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
 
 def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Enough confirmed links (a, b) between classes to connect all that are similar."""
-    rows = heads.select("id", "odd", F.explode("bands").alias("band"))
+    rows = heads.select("id", "n_shingles", "odd", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     rows = rows.join(shared, "band")
     # The original of many copies shares more bands with more of them than any copy does.
     weight = rows.groupBy("id").agg(F.sum(F.log("size")).alias("weight"))
-    rows = stored(rows.join(weight, "id").select("band", "id", "odd", "weight"), "bands")
+    rows = stored(rows.join(weight, "id").select("band", "id", "n_shingles", "odd", "weight"), "bands")
     texts = stored(semi_join(docs, weight.select("id"), "id"), "compared-texts")
     limit, compared, turn = most_bits(percent / 100), None, 0
     now, last = rows.withColumn("group", F.col("id")), False
     while True:
-        pairs = _within_bands(now, turn, last, limit)
+        pairs = _within_bands(now, turn, last, limit, percent)
         if compared is not None:
             for a, b in (("a", "b"), ("b", "a")):
                 pairs = pairs.join(compared.select(F.col(a).alias("hub"), F.col(b).alias("id")), ["hub", "id"], "left_anti")
@@ -168,29 +171,31 @@ def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
         links = compared.where("similar").select("a", "b")
         if last:
             return links
-        now = stored(rows.join(components(links), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "groups")
+        now = rows.join(stored(components(links), "groups"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
         # Pairs of a band less those within its groups.
         sizes = now.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"))
         left, size = sizes.agg(F.sum(F.col("all") * F.col("all") - F.col("own")) / 2, F.sum("all")).first()
         if not left:
             return links
         turn += 1
-        last = left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS
+        last = left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS or found.where("similar").isEmpty()
 
 
-def _within_bands(rows: DataFrame, turn: int, every: bool, limit: int) -> DataFrame:
-    """Distinct pairs (hub, id) of classes that share a band but no group and have similar sketches.
+def _within_bands(rows: DataFrame, turn: int, every: bool, limit: int, percent: int) -> DataFrame:
+    """Distinct pairs (hub, id) of classes that share a band but no group and may be similar.
 
-    Each class is paired with its band's hub: at first the one of most weight, later one at random.  With
-    ``every`` it is paired with all others.
+    Their sizes must allow the overlap and their sketches must be alike.  Each class is paired with its
+    band's hub: at first the one of most weight, later one at random.  With ``every`` it is paired with
+    all others.
     """
     order = F.xxhash64("id", F.lit(turn)).cast("double") if turn else F.col("weight")
-    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group", "odd")).alias("hub")) \
+    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group", "n_shingles", "odd")).alias("hub")) \
         .where("low <> high")
     if every:
-        hubs = rows.join(bands.select("band"), "band", "left_semi").select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("odd").alias("hub_odd"))
-        apart = F.col("group") < F.col("hub_group")
+        hubs = rows.join(bands.select("band"), "band", "left_semi")
     else:
-        hubs = bands.select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"), F.col("hub.odd").alias("hub_odd"))
-        apart = F.col("group") != F.col("hub_group")
-    return rows.join(hubs, "band").where(apart & (_differing_bits("odd", "hub_odd") <= limit)).select("hub", "id").distinct()
+        hubs = bands.select("band", "hub.*")
+    hubs = hubs.select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
+    apart = F.col("group") < F.col("hub_group") if every else F.col("group") != F.col("hub_group")
+    near = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
+    return rows.join(hubs, "band").where(apart & near & (_differing_bits("odd", "hub_odd") <= limit)).select("hub", "id").distinct()
