@@ -68,16 +68,18 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, cells, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
             totals.setdefault(block, np.zeros(_BLOCK, np.int64))[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["block", "counts"])
+    used = [np.flatnonzero(t) for t in totals.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array([u.astype(np.uint16).tobytes() for u in used], pa.binary()),
+                                      pa.array([t[u].tobytes() for t, u in zip(totals.values(), used)], pa.binary())], ["block", "cells", "counts"])
 
 
 def count_runs(docs: DataFrame, text: str = "text") -> np.ndarray:
     """How often each counter's runs occur in all texts."""
     parts = docs.select(F.col(text).cast("string")).mapInArrow(_count, "block long, cells binary, counts binary").repartition("block") \
-        .mapInArrow(_add_up, "block long, counts binary")
+        .mapInArrow(_add_up, "block long, cells binary, counts binary")
     out = np.zeros(-(-_STARTS[-1] // _BLOCK) * _BLOCK, np.int64)
-    for block, counts in parts.toLocalIterator():
-        out[block * _BLOCK:(block + 1) * _BLOCK] = np.frombuffer(counts, np.int64)
+    for block, cells, counts in parts.toLocalIterator():
+        out[block * _BLOCK + np.frombuffer(cells, np.uint16).astype(np.int64)] = np.frombuffer(counts, np.int64)
     return out[:_STARTS[-1]]
 
 
