@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropline.llm.storage import sendable
 from dropline.llm.words import mix, slices
 
 DIMENSIONS = 1024
@@ -122,7 +123,7 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     labelled = labelled.select(F.col(lang).alias("name"), F.col(text).cast("string").alias("text"), F.col(doc_id).alias("id")) \
         .where(F.col("name").isNotNull())
     share = labelled.groupBy("name").agg((F.lit(examples) / F.count("*")).alias("share"))
-    chosen = labelled.join(share, "name").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = labelled.join(sendable(share), "name").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     sums: dict[str, np.ndarray] = {}
     for name, total in chosen.select("name", "text").mapInArrow(_bundle, "name string, total binary").toLocalIterator():
         sums[name] = sums.get(name, 0) + np.frombuffer(total)

@@ -14,16 +14,17 @@ BROADCAST_KEYS = 1_000_000
 
 def semi_join(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is among ``keys``; the wide side stays in place if the keys are few."""
-    return df.join(_sendable(keys), key, "left_semi")
+    return df.join(sendable(keys.distinct()), key, "left_semi")
 
 
 def without_ids(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not among ``keys``; rows without a key stay."""
-    return df.join(_sendable(keys), key, "left_anti")
+    return df.join(sendable(keys.distinct()), key, "left_anti")
 
 
-def _sendable(keys: DataFrame) -> DataFrame:
-    keys = stored(keys.distinct(), "keys")
+def sendable(keys: DataFrame) -> DataFrame:
+    """A table of narrow rows, broadcast if there are at most BROADCAST_KEYS of them."""
+    keys = stored(keys, "keys")
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
