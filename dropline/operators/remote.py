@@ -102,3 +102,21 @@ def pending_files(entries: DataFrame, drop_files: DataFrame, remote_dir: str = "
     files = _real_entries(e.join(latest_runs(e), RUN, "left_semi")).where(F.col("entry_type") == "file")
     local = drop_files.where(F.col("zone") == zone).select(F.col("file_name").alias("entry_name")).distinct()
     return files.join(local, "entry_name", "left_anti").select("host", "entry_name", "size_bytes", "modified_at")
+
+
+def fetch_plan(entries: DataFrame, feeds: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Files to download next: complete on the server, fed to a drop folder and not yet stored in this state.
+
+    A file is complete if a directory's last two runs return it as a file with one size and one time.
+    """
+    last_two = runs(entries).where("recency <= 2").select(*RUN, "recency")
+    seen = entries.join(last_two, RUN).groupBy(*DIR, "entry_name").agg(
+        F.countDistinct("recency").alias("runs"), F.count(F.lit(1)).alias("rows"),
+        *[F.min(c).alias(c) for c in ATTRS], *[F.max(c).alias(f"max_{c}") for c in ATTRS], *[F.count(c).alias(f"n_{c}") for c in ATTRS])
+    complete = (F.col("runs") == 2) & (F.col("entry_type") == "file")
+    for c in ATTRS:
+        complete = complete & (F.col(c) == F.col(f"max_{c}")) & (F.col(f"n_{c}") == F.col("rows"))
+    state = [*DIR, "entry_name", "size_bytes", "modified_at"]
+    stored = fetches.where(F.col("outcome") == "done").select(*state)
+    due = seen.where(complete).select(*state).join(stored, state, "left_anti")
+    return due.join(feeds, DIR).select("feed", *DIR, "entry_name", "zone", "size_bytes", "modified_at")

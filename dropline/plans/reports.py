@@ -189,6 +189,12 @@ def remote_dir_usage(spark: SparkSession, folder: str) -> DataFrame:
     return R.dir_usage(S.remote_entries(spark, folder))
 
 
+def remote_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Remote files to download next, per feed: stable, and not yet stored in this state."""
+    return R.fetch_plan(S.remote_entries(spark, folder), S.read_table(spark, folder, "remote_feeds"),
+                        S.read_table(spark, folder, "remote_fetches"))
+
+
 def remote_pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """Remote outbound files not yet captured in the bank drop folder."""
     return R.pending_files(S.remote_entries(spark, folder), S.drop_files(spark, folder, with_content=False))

@@ -12,7 +12,8 @@ import duckdb
 
 LIB_DIR = Path(__file__).resolve().parent.parent / "dropline"
 SQL_DIRS = [LIB_DIR / "plans", LIB_DIR / "streaming"]
-TABLES = ["drop_files", "fs_events", "ingest_routes", "remote_entries", "topic_messages", "orders", "documents"]
+TABLES = ["drop_files", "fs_events", "ingest_routes", "remote_entries", "topic_messages", "orders", "documents",
+          "remote_feeds", "remote_fetches"]
 
 
 def reference_sql(name: str) -> str:
