@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import code_search, decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity
+from dropline.llm import decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity, vector_search
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -100,6 +100,6 @@ def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten rows whose binary codes are nearest, for every twentieth row against all rows."""
-    codes = code_search.binary_codes(read_table(spark, folder, "embeddings"))
-    return code_search.nearest_codes(codes, codes.where("id % 20 = 0"), 10).withColumnRenamed("id", "vec_id")
+    """The ten rows at the smallest angle, for every twentieth row against all rows."""
+    units = vector_search.unit_vectors(read_table(spark, folder, "embeddings"))
+    return vector_search.nearest_vectors(units, units.where("id % 20 = 0"), 10).withColumnRenamed("id", "vec_id")
