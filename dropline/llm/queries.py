@@ -95,8 +95,8 @@ def document_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     One fifth of the labels is held out, so the score can be compared with them.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    models = lm_scoring.learn_models(docs, labels.where((F.col("quality") == 1) & (fold("doc_id", 5) != 0)))
-    return lm_scoring.score_documents(docs, models).withColumn("held_out", fold("doc_id", 5) == 0)
+    good = labels.where((F.col("quality") == 1) & (fold("doc_id", 5) != 0))
+    return lm_scoring.score_documents(docs, good).withColumn("held_out", fold("doc_id", 5) == 0)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

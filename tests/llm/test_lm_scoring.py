@@ -2,45 +2,38 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 
-from dropline.llm.lm_scoring import BACKOFF, Models, count_runs, learn_models, runs, score_documents
+from dropline.llm.lm_scoring import ADDED, ANY_WORD, ngrams, score_documents
 
 
-def brute(text, counts, total, starts):
-    """Mean loss of a text under plain counts of byte runs."""
-    data, loss = b"\0" * 4 + text.encode(), 0.0
-    for i in range(4, len(data)):
-        p, before = 1 / 256, total
-        for k in range(1, 5):
-            seen = counts[data[i - k + 1:i + 1]]
-            p = min(1, (seen + BACKOFF * p) / (max(before, seen) + BACKOFF))
-            before = starts if i == 4 else counts[data[i - k:i]]
-        loss -= math.log(p)
-    return loss / (len(data) - 4)
+def grams(text):
+    words = (text or "").split()
+    return Counter([(w,) for w in [*words, None]] + list(zip([None, *words], [*words, None]))) if words else Counter()
 
 
-def table(texts):
-    counts = Counter()
-    for t in texts:
-        data = b"\0" * 4 + (t or "").encode()
-        counts.update(data[i - k + 1:i + 1] for i in range(4, len(data)) for k in range(1, 5))
-    return counts
+def brute(text, texts, size, scale):
+    """Mean loss of a text under plain counts of words and pairs."""
+    counts, loss = sum(map(grams, texts), Counter()), 0.0
+    words = text.split()
+    for before, word in zip([None, *words], [*words, None]):
+        alone = (scale * counts[(word,)] + ADDED * ANY_WORD) / (size + ADDED)
+        after = (scale * counts[(before, word)] + ADDED * ANY_WORD) / (scale * counts[(before,)] + ADDED)
+        loss -= (math.log(alone) + math.log(after)) / 2
+    return loss / (len(words) + 1)
 
 
 def test_losses_against_plain_counts(spark):
-    good, bad = ["the cat sat", "a cat ran é", "the end"], ["CAT!! THE!!", "", None, "x" * 30]
+    good, bad = ["the cat sat", "a cat ran é", "the end"], ["CAT!! THE!!", "", None, "x" * 30, " ", "x x x"]
     docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string").repartition(3)
-    target = spark.createDataFrame([(k,) for k in range(3)], "doc_id long")
-    got = {r.doc_id: r for r in score_documents(docs, learn_models(docs, target)).collect()}
-    plain = [table(good), table(good + bad)]
-    size = [sum(len((t or "").encode()) for t in x) for x in (good, good + bad)]
-    scaled = Counter({k: v * size[0] / size[1] for k, v in plain[1].items()})
+    got = {r.doc_id: r for r in score_documents(docs, spark.createDataFrame([(0,), (1,), (2,), (2,)], "doc_id long")).collect()}
+    assert len(got) == len(good + bad)
+    size = [sum(grams(t).total() // 2 for t in x) for x in (good, good + bad)]
     for k, text in enumerate(good + bad):
-        if text:
-            assert abs(got[k].target_loss - brute(text, plain[0], size[0], 3)) < 1e-3
-            assert abs(got[k].background_loss - brute(text, scaled, size[0], 5 * size[0] / size[1])) < 1e-3
+        if (text or "").split():
+            assert got[k].n_tokens == len(text.split())
+            assert abs(got[k].target_loss - brute(text, good, size[0], 1)) < 1e-4
+            assert abs(got[k].background_loss - brute(text, good + bad, size[0], size[0] / size[1])) < 1e-4
             assert abs(got[k].difference - (got[k].target_loss - got[k].background_loss)) < 1e-9
         else:
             assert (got[k].n_tokens, got[k].difference) == (0, None)
@@ -52,14 +45,21 @@ def test_held_out_texts_are_told_apart(spark):
     say = lambda good: " ".join(rng.choice(["then", "other", "while"]) for _ in range(20)) if good else " | ".join(rng.choice(["THEN!!", "other&&", "while"]) for _ in range(20))
     rows = [(k, say(k % 2 == 0)) for k in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    models = learn_models(docs, docs.where("doc_id % 2 = 0 and doc_id < 100").select("doc_id"))
-    got = {r.doc_id: r.difference for r in score_documents(docs, models).collect()}
+    got = {r.doc_id: r.difference for r in score_documents(docs, docs.where("doc_id % 2 = 0 and doc_id < 100").select("doc_id")).collect()}
     assert max(got[k] for k in range(100, 200, 2)) < min(got[k] for k in range(101, 200, 2))
 
 
-def test_runs_do_not_cross_texts_and_no_documents(spark):
-    (one, two, *_), text = runs(pa.array(["ab", None, "b"]))
-    assert two[0] != two[1] and two[2] == runs(pa.array(["b"]))[0][1][0] and text.tolist() == [0, 0, 2]
+def test_many_different_words_stay_apart(spark):
+    """A word's counts do not depend on how many other words there are."""
+    many = [(k, " ".join(f"w{k}_{j}" for j in range(20_000))) for k in range(2, 60)]
+    docs = spark.createDataFrame([(0, "one two"), (1, "three four"), *many], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in score_documents(docs, docs.where("doc_id > 1").select("doc_id")).where("doc_id < 2").collect()}
+    assert abs(got[0].target_loss - got[1].target_loss) < 1e-4 and abs(got[0].background_loss - got[1].background_loss) < 1e-4
+
+
+def test_ngrams_do_not_cross_texts_and_no_documents(spark):
+    text, keys, times = ngrams(pa.array(["a b", None, "b", "b b b"]))
+    alone = ngrams(pa.array(["b"]))
+    assert keys[text == 2].tolist() == alone[1].tolist() and 1 not in text and times[text == 3].tolist().count(3) == 1
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert count_runs(none).sum() == 0
-    assert score_documents(none, Models(count_runs(none), count_runs(none))).count() == 0 and np.isfinite(one).all()
+    assert score_documents(none, none.select("doc_id")).count() == 0
