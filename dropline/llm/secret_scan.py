@@ -22,7 +22,8 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=@-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=@-])")
+RUN = re.compile(r"[A-Za-z0-9+/_.=@-]{16,}")
+PART = re.compile(r"[^.]{16,}")
 ASSIGNED_LENGTH = 6
 #: Documents searched for examples, examples kept of each sort, and the least score of a learned span.
 SAMPLE_DOCUMENTS, EXAMPLES, LEAST_SCORE = 20_000, 1_000, 6.0
@@ -40,11 +41,23 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def other_tokens(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
-    """Long tokens with a digit that overlap no span."""
-    for m in TOKEN.finditer(text):
-        if any(c.isdigit() for c in m[0]) and not any(a < m.end() and m.start() < b for a, _, b in spans):
-            yield m
+def other_tokens(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of long tokens that overlap no span.
+
+    Tokens may hold dots, but neither begin nor end with one.  Of a token that a span overlaps, the long
+    parts between dots count that none overlaps.  Mail addresses are no tokens.
+    """
+    free = lambda start, end: not any(a < end and start < b for a, _, b in spans)
+    for m in RUN.finditer(text):
+        if "@" in m[0]:
+            continue
+        start, end = m.end() - len(m[0].lstrip(".")), m.start() + len(m[0].rstrip("."))
+        if end - start < 16:
+            continue
+        if free(start, end):
+            yield start, end
+        else:
+            yield from (p.span() for p in PART.finditer(text, start, end) if free(*p.span()))
 
 
 _CLASSES = {c: name for name, chars in {"0": "0123456789", "a": "abcdef", "g": "ghijklmnopqrstuvwxyz",
@@ -157,10 +170,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = value.as_py() or ""
             spans = pattern_spans(text)
             for start, kind, end in spans:
-                token = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
+                token = (ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]).strip(".")
                 if len(token) >= 16:
                     found.add((True, token))
-            found |= {(False, m[0]) for m in other_tokens(text, spans)}
+            found |= {(False, text[a:b]) for a, b in other_tokens(text, spans)}
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.bool_()), pa.array([x for _, x in found], pa.string())],
                                          ["credential", "token"])
 
@@ -181,7 +194,7 @@ def _scan(batches: Iterator[pa.RecordBatch], model, least: float) -> Iterator[pa
         for value in batch.column(1):
             text = value.as_py() or ""
             spans = pattern_spans(text)
-            spans += [(m.start(), 3, m.end()) for m in other_tokens(text, spans) if model.value.score(m[0]) >= least]
+            spans += [(a, 3, b) for a, b in other_tokens(text, spans) if model.value.score(text[a:b]) >= least]
             rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, _SPANS)], ["doc_id", "secrets"])
 
@@ -206,7 +219,7 @@ def _redact(batches: Iterator[pa.RecordBatch], model, least: float, mark: str) -
         for value in batch.column(place):
             text = value.as_py()
             spans = pattern_spans(text or "")
-            spans += [(m.start(), 3, m.end()) for m in other_tokens(text or "", spans) if model.value.score(m[0]) >= least]
+            spans += [(a, 3, b) for a, b in other_tokens(text or "", spans) if model.value.score(text[a:b]) >= least]
             if spans:
                 parts, at = [], 0
                 for start, _, end in sorted(spans):
