@@ -4,19 +4,23 @@ The format learner infers a probabilistic automaton: it builds the prefix tree o
 (as sequences of character classes) and merges states whose continuations agree within a Hoeffding
 bound.  One automaton learns from labelled credentials, one from other long tokens of the same
 texts.  Every long token that no pattern covers is scored by the difference of its log-likelihoods.
+Examples come from all texts; of many, those are kept that show as many different shapes as possible.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dropline.llm.storage import stored
+
 #: Kinds in the order in which spans with one start are listed; ``format`` spans are the learned ones.
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
@@ -25,8 +29,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=@-]{16,}")
 PART = re.compile(r"[^.]{16,}")
 ASSIGNED_LENGTH = 6
-#: Documents searched for examples, examples kept of each sort, and the least score of a learned span.
-SAMPLE_DOCUMENTS, EXAMPLES, LEAST_SCORE = 20_000, 1_000, 6.0
+#: Different examples kept of each sort, and the least score of a learned span.
+EXAMPLES, LEAST_SCORE = 1_000, 6.0
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -163,28 +167,47 @@ class FormatModel:
         return self.credentials.log_likelihood(token) - other
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shape(token: str) -> str:
+    """What tokens of one format have in common: classes of characters, punctuation and about the length."""
+    kinds = {"0": "0", "a": "a", "g": "a", "A": "A", "G": "A"}
+    return "".join(sorted({kinds.get(c, c) for c in symbols(token)})) + str(min(len(token), 128) // 8)
+
+
+def _examples(batches: Iterator[pa.RecordBatch], examples: int) -> Iterator[pa.RecordBatch]:
+    """Different tokens of each sort and shape, at most ``examples``: those with the smallest checksums."""
+    found: dict[tuple[bool, str], set[tuple[int, str]]] = {}
+
+    def add(credential: bool, token: str) -> None:
+        same = found.setdefault((credential, shape(token)), set())
+        same.add((zlib.crc32(token.encode()), token))
+        if len(same) >= 2 * examples:
+            found[credential, shape(token)] = set(sorted(same)[:examples])
+
     for batch in batches:
-        found = set()
         for value in batch.column(0):
             text = value.as_py() or ""
             spans = pattern_spans(text)
             for start, kind, end in spans:
                 token = (ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]).strip(".")
                 if len(token) >= 16:
-                    found.add((True, token))
-            found |= {(False, text[a:b]) for a, b in other_tokens(text, spans)}
-        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.bool_()), pa.array([x for _, x in found], pa.string())],
-                                         ["credential", "token"])
+                    add(True, token)
+            for start, end in other_tokens(text, spans):
+                add(False, text[start:end])
+    rows = [(c, kind, order, token) for (c, kind), same in found.items() for order, token in sorted(same)[:examples]]
+    yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], t) for k, t in enumerate((pa.bool_(), pa.string(), pa.int64(), pa.string()))],
+                                     ["credential", "shape", "order", "token"])
+
 
+def learn_formats(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> FormatModel:
+    """Learn from all documents, with at most ``examples`` different tokens of each sort.
 
-def learn_formats(docs: DataFrame, text: str = "text", sample_documents: int = SAMPLE_DOCUMENTS, examples: int = EXAMPLES) -> FormatModel:
-    """Learn from about ``sample_documents`` documents, and at most ``examples`` tokens of each sort."""
-    share = min(1.0, sample_documents / max(1, docs.count()))
-    sample = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
-    tokens = sample.mapInArrow(_examples, "credential boolean, token string").distinct()
+    Every shape gives its first token before any gives its second, and so on, so rare formats are among them.
+    """
+    tokens = docs.select(F.col(text).cast("string")).mapInArrow(partial(_examples, examples=examples), "credential boolean, shape string, order long, token string").distinct()
+    turn = F.row_number().over(Window.partitionBy("credential", "shape").orderBy("order", "token"))
+    tokens = stored(tokens.withColumn("turn", turn).where(F.col("turn") <= examples), "examples")
     pick = lambda credential: [r.token for r in tokens.where(F.col("credential") == credential)
-                               .orderBy(F.xxhash64("token"), "token").limit(examples).collect()]
+                               .orderBy("turn", "order", "token").limit(examples).collect()]
     return FormatModel(pick(True), pick(False))
 
 
