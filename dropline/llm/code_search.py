@@ -61,6 +61,14 @@ def _masks(width: int, radius: int) -> list[int]:
     return [sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(width), r)]
 
 
+def segment_count(n: int) -> int:
+    """Into how many segments codes are cut if there are ``n``.
+
+    Four let probing reach 19 differing bits; fewer and longer ones would stop at 5, short of most neighbours.
+    """
+    return 8 if n < 1 << 12 else 4
+
+
 def _segments(code: str, m: int) -> Column:
     """The segments of a code, each as one number that also tells its place."""
     width = BITS // m
@@ -87,7 +95,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, segments: i
     entries = stored(codes.withColumn("order", F.row_number().over(first)).where(F.col("order") <= k + 1)
                      .groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")), "codes")
     n = max(2, entries.count())
-    m = segments or (8 if n < 1 << 12 else 4 if n < 1 << 24 else 2)
+    m = segments or segment_count(n)
     width = BITS // m
     index = entries.select("code", _segments("code", m).alias("segment"))
     index = F.broadcast(index) if n <= SENT_CODES else index

@@ -1,8 +1,9 @@
+import math
 import random
 
 import pytest
 
-from dropline.llm.code_search import binary_codes, nearest_codes
+from dropline.llm.code_search import BITS, PROBES, binary_codes, nearest_codes, segment_count
 
 
 def brute(rows, queries, k):
@@ -59,3 +60,11 @@ def test_codes_of_near_vectors_are_near(spark):
     near = {r.id: r.neighbour for r in nearest_codes(codes, codes.where("id < 100"), 1).collect()}
     assert sum(near[k] == 100 + k for k in range(30)) >= 28
     assert binary_codes(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_probing_reaches_neighbours_among_many_codes():
+    for n in (1 << 20, 1 << 24, 1 << 30):
+        m, radius = segment_count(n), 0
+        while sum(math.comb(BITS // m, r) for r in range(radius + 2)) <= PROBES:
+            radius += 1
+        assert m * (radius + 1) - 1 >= 16
