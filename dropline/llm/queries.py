@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropline.llm import decontamination, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_records, toxicity, vector_search
+from dropline.llm import decontamination, filter_audit, language_id, lm_scoring, near_dedup, pieces, secret_scan, substring_dedup, token_counts, token_records, toxicity, vector_search
 from dropline.session import scratch_path
 from dropline.sources.tables import read_table
 
@@ -103,3 +103,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten rows at the smallest angle, for every twentieth row against all rows."""
     units = vector_search.unit_vectors(read_table(spark, folder, "embeddings"))
     return vector_search.nearest_vectors(units, units.where("id % 20 = 0"), 10).withColumnRenamed("id", "vec_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether it is over the limit of a context of 512."""
+    found = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each language, in every order of the five."""
+    return filter_audit.filter_interactions(filter_audit.failure_patterns(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))

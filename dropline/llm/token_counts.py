@@ -4,8 +4,9 @@ Tokens are counted without making any.  Two deterministic transducers do it, bot
 tokenizer's file:
 
 * The cutter reads classes of characters and marks where a word begins.  It has eight states, so what a
-  chunk of text does to it is a map from eight states to eight states.  The maps of all chunks are made
-  side by side and composed by a parallel prefix scan, which tells each chunk the state it begins in.
+  chunk of text does to it is a map from eight states to eight states.  Few such maps can come about, so
+  they are numbered and composed by looking up pairs of them.  The maps of all chunks are made side by
+  side, and a parallel prefix scan over them tells each chunk the state it begins in.
 * The counter reads the bytes of one word.  Each transition carries how many tokens more (or fewer) the
   bytes so far have with this byte than without, so the sum along a word is its number of tokens.  Its
   states are compiled when a text first needs them and thrown away together when there are too many.
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropline.llm.word_cache import WordCache
-from dropline.llm.words import slices
+from dropline.llm.words import mix, seeds, slices
 
 # Classes of characters, and what the cutter reads: the class with what follows it in the text.
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = 0, 1, 2, 3, 255
@@ -43,6 +44,9 @@ CHUNK = 64
 #: Characters cut at once; transitions that the counter keeps.
 MOST_CHARACTERS, MOST_TRANSITIONS = 1 << 20, 500_000
 _OPEN = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHERS}
+#: Added to the change of a count, which may be negative: a token has up to so many bytes.
+FEWER = 1 << 15
+_PLACE = seeds(41, 1 << 10)
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -69,25 +73,50 @@ def cutter_tables() -> tuple[np.ndarray, np.ndarray]:
 _THEN, _BEGINS = cutter_tables()
 
 
+def state_maps() -> tuple[np.ndarray, np.ndarray]:
+    """All maps that sequences of symbols can make of the states, and the number of each map followed by each other.
+
+    Map 0 leaves every state as it is; the map of symbol k is map k + 1 or an earlier equal one.
+    """
+    known = {tuple(range(8)): 0}
+    symbols = [tuple(column.tolist()) for column in _THEN.T]
+    queue = list(known)
+    for one in queue:
+        for symbol in symbols:
+            after = tuple(symbol[state] for state in one)
+            if after not in known:
+                known[after] = len(known)
+                queue.append(after)
+    maps = np.array(list(known), np.uint8)
+    followed = [[known[tuple(second[first].tolist())] for second in maps] for first in maps]
+    return maps, np.array(followed, np.uint16)
+
+
+_MAPS, _FOLLOWED = state_maps()
+_OF_SYMBOL = np.array([np.flatnonzero((_MAPS == column).all(axis=1))[0] for column in _THEN.T], np.uint16)
+_STEP = np.ascontiguousarray(_FOLLOWED[:, _OF_SYMBOL]).reshape(-1)
+_NEXT = _THEN.reshape(-1)
+
+
 def states_before(symbols: np.ndarray) -> np.ndarray:
     """The cutter's state before each symbol, by composing the state maps of chunks."""
     n = len(symbols)
     grid = np.full(-(-max(n, 1) // CHUNK) * CHUNK, SYMBOLS, np.uint8)
     grid[:n] = symbols
-    grid = grid.reshape(-1, CHUNK)
-    maps = np.tile(np.arange(8, dtype=np.uint8), (len(grid), 1))
-    for column in grid.T:
-        maps = _THEN[maps, column[:, None]]
+    columns = np.ascontiguousarray(grid.reshape(-1, CHUNK).T)
+    chunk = np.zeros(columns.shape[1], np.uint16)
+    for column in columns:
+        chunk = _STEP[chunk * np.uint16(2 * SYMBOLS) + column]
     reach = 1
-    while reach < len(maps):
-        maps = np.concatenate([maps[:reach], np.take_along_axis(maps[reach:], maps[:-reach].astype(np.int64), axis=1)])
+    while reach < len(chunk):
+        chunk = np.concatenate([chunk[:reach], _FOLLOWED[chunk[:-reach], chunk[reach:]]])
         reach *= 2
-    state = np.concatenate([[CLOSED], maps[:-1, CLOSED]]).astype(np.uint8)
-    out = np.empty_like(grid)
-    for k, column in enumerate(grid.T):
-        out[:, k] = state
-        state = _THEN[state, column]
-    return out.reshape(-1)[:n]
+    state = np.concatenate([[CLOSED], _MAPS[chunk[:-1], CLOSED]]).astype(np.uint8)
+    out = np.empty_like(columns)
+    for k, column in enumerate(columns):
+        out[k] = state
+        state = _NEXT[state * np.uint8(2 * SYMBOLS) + column]
+    return out.T.reshape(-1)[:n]
 
 
 class Cutter:
@@ -107,21 +136,16 @@ class Cutter:
         own, after = np.arange(len(codes)) * 4 + 1, np.arange(len(codes)) * 4 + 2
         self.classes[codes] = np.select([~first[own], ~second[own], ~first[after] & (codes != 0x20)], [LETTER, NUMBER, OTHER], SPACE)
 
-    def words(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The words of all texts, and for each text how many of them begin before it ends; no text may be empty."""
-        joined = "".join(texts)
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    def cut(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where words begin in the characters ``codes`` of several texts, none of them empty, that end at ``ends``."""
         kinds = self.classes[codes]
-        if (kinds == UNKNOWN).any():
+        if kinds.max() == UNKNOWN:
             self._classify(np.unique(codes[kinds == UNKNOWN]))
             kinds = self.classes[codes]
-        ends = np.cumsum([len(t) for t in texts])
         begins_text = np.zeros(len(codes) + 2, bool)
         begins_text[0], begins_text[ends] = True, True
         symbols = self._symbols(codes, kinds, begins_text)
-        starts = np.flatnonzero(_BEGINS[states_before(symbols), symbols])
-        places = starts.tolist()
-        return list(map(joined.__getitem__, map(slice, places, [*places[1:], len(joined)]))), np.searchsorted(starts, ends)
+        return np.flatnonzero(_BEGINS[states_before(symbols), symbols])
 
     def _symbols(self, codes: np.ndarray, kinds: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
         n = len(codes)
@@ -195,18 +219,20 @@ class Counter:
 
     def forget(self) -> None:
         """Back to the first state: one token may have begun, at the word's first byte."""
-        self.states: list[tuple] = [((0, -1, 0),)]
+        self.states: list[tuple[int, ...]] = [(0, -1, 0)]
         self.numbers = {self.states[0]: 0}
-        self.transitions: dict[int, tuple[int, int]] = {}
+        self.transitions: dict[int, int] = {}
 
-    def _compile(self, state: int, byte: int) -> tuple[int, int]:
-        """Next state, and how many tokens more the word so far has with this byte.
+    def _compile(self, state: int, byte: int) -> int:
+        """Next state, and how many tokens more the word so far has with this byte, in one number.
 
-        A state lists the places where a token may have begun: how far its bytes lead into the vocabulary,
-        the token before it, and how many tokens the word now has beyond those before that place.
+        A state lists the places where a token may have begun, by three numbers each: how far its bytes lead
+        into the vocabulary, the token before it, and how many tokens the word now has beyond those before
+        that place.
         """
         alive, last, more = [], None, 0
-        for node, before, since in self.states[state]:
+        places = iter(self.states[state])
+        for node, before, since in zip(places, places, places):
             node = self.children[node].get(byte)
             if node is None:
                 continue
@@ -215,20 +241,22 @@ class Counter:
                 last, more = token, 1 - since
             if self.children[node]:
                 alive.append((node, before, since))
-        after = (*((node, before, since + more) for node, before, since in alive), (0, last, 0))
+        after = (*(x for node, before, since in alive for x in (node, before, since + more)), 0, last, 0)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        return self.transitions.setdefault(state << 8 | byte, (number, more))
+        return self.transitions.setdefault(state << 8 | byte, number << 16 | more + FEWER)
 
     def count(self, word: str) -> int:
         if len(self.transitions) > MOST_TRANSITIONS:
             self.forget()
-        state = total = 0
-        for byte in word.encode("utf-8", "surrogatepass"):
-            state, more = self.transitions.get(state << 8 | byte) or self._compile(state, byte)
-            total += more
-        return total
+        state, total, get = 0, 0, self.transitions.get
+        data = word.encode("utf-8", "surrogatepass")
+        for byte in data:
+            step = get(state << 8 | byte) or self._compile(state, byte)
+            state = step >> 16
+            total += step & 0xFFFF
+        return total - FEWER * len(data)
 
 
 class TokenCounter:
@@ -281,12 +309,29 @@ class TokenCounter:
     def _add(self, totals: np.ndarray, owners: list[int], pieces: list[str]) -> None:
         if not pieces:
             return
-        words, before = self.cutter.words(pieces)
+        joined, ends = "".join(pieces), np.cumsum([len(p) for p in pieces])
+        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+        begin = self.cutter.cut(codes, ends)
+        hashes, at, which = np.unique(_hashes(codes, begin), return_index=True, return_inverse=True)
+        hashes, end = hashes.tolist(), np.append(begin[1:], len(codes))
         known = self.known
-        for word in known.missing(set(words)):
-            known.known[word] = self.counter.count(word)
-        sums = np.concatenate([[0], np.cumsum(list(map(known.known.__getitem__, words)))])
-        np.add.at(totals, owners, np.diff(sums[before], prepend=0))
+        new = known.missing(set(hashes))
+        for k in [k for k, h in enumerate(hashes) if h in new]:
+            known.known[hashes[k]] = self.counter.count(joined[begin[at[k]]:end[at[k]]])
+        counts = np.array(list(map(known.known.__getitem__, hashes)), np.int64)
+        sums = np.concatenate([[0], np.cumsum(counts[which])])
+        np.add.at(totals, owners, np.diff(sums[np.searchsorted(begin, ends)], prepend=0))
+
+
+def _hashes(codes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's characters and their places."""
+    length = np.diff(np.append(begin, len(codes)))
+    place = np.arange(len(codes)) - np.repeat(begin, length)
+    far = place >= len(_PLACE)
+    factors = _PLACE[place & len(_PLACE) - 1]
+    if far.any():
+        factors[far] = mix(place[far]) | np.uint64(1)
+    return mix(np.add.reduceat((codes + np.uint64(1)) * factors, begin) + length.astype(np.uint64))
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -305,7 +350,7 @@ def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Rec
     counter = TokenCounter.of(tokenizer)
     for batch in batches:
         texts = batch.column(2)
-        counts = [counter.count(texts.slice(a, b - a).to_pylist()) for a, b in slices(texts)]
+        counts = [counter.count(texts.slice(a, b - a).to_pylist()) for a, b in slices(texts, MOST_CHARACTERS)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))], ["id", "n_bytes", "n_tokens"])
 
 

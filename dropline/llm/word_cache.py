@@ -15,7 +15,7 @@ class WordCache:
         """The words without a result; those of the others are in ``known`` until the next call."""
         if len(self.known) > self.size:
             self._old, self.known = self.known, {}
-        new = words - self.known.keys()
-        again = new & self._old.keys()
+        new = words.difference(self.known)
+        again = {w for w in new if w in self._old}
         self.known.update((w, self._old[w]) for w in again)
         return new - again
