@@ -107,8 +107,20 @@ def in_file_order(messages: DataFrame) -> DataFrame:
     return messages.sortWithinPartitions("topic", "file_id", "line_no")
 
 
+def unbroken_files(messages: DataFrame, partitions: int) -> DataFrame:
+    """Delivery order in which no file's messages are interleaved with another's.
+
+    Each file goes to one of ``partitions`` partitions of its topic, chosen by its key (or its id, if it
+    has none), and each partition is written by one task, file after file.  So a consumer of a partition
+    can read a file's header and then count its messages, while partitions proceed in parallel.
+    """
+    place = F.pmod(F.xxhash64(F.coalesce("msg_key", F.col("file_id").cast("string").cast("binary"))), F.lit(partitions)).cast("int")
+    return messages.withColumn("topic_partition", place).repartition("topic", "topic_partition") \
+        .sortWithinPartitions("topic", "topic_partition", "file_id", "line_no")
+
+
 class FolderSink:
-    """Offline sink: Parquet under ``<root>/batch_id=<n>/topic=<topic>``.
+    """Offline sink: Parquet under ``<root>/batch_id=<n>/topic=<topic>``, and a folder for each partition if messages name theirs.
 
     Writing a batch replaces that batch's folder as a whole, so a retried batch rewrites its own
     output instead of adding a second copy, whatever topics it reaches the second time.
@@ -118,7 +130,8 @@ class FolderSink:
         self.root = root
 
     def write(self, messages: DataFrame, batch_id: int = 0) -> None:
-        messages.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(self.root, f"batch_id={int(batch_id)}"))
+        places = [c for c in ("topic", "topic_partition") if c in messages.columns]
+        messages.write.mode("overwrite").partitionBy(*places).parquet(os.path.join(self.root, f"batch_id={int(batch_id)}"))
 
     def read(self, spark) -> DataFrame:
         return spark.read.parquet(self.root)
@@ -142,7 +155,8 @@ class KafkaSink:
         self.options = options or {}
 
     def write(self, messages: DataFrame, batch_id: int = 0) -> None:
-        (messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        place = [F.col("topic_partition").alias("partition")] if "topic_partition" in messages.columns else []
+        (messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), *place)
          .write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
          .options(**self.options).save())
 

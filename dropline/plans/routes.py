@@ -182,13 +182,17 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     return sink.read(spark).select("topic", "file_id", "line_no", "msg_key", "msg_value")
 
 
-def ordered_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Request messages as the sink received them: seq is the position among the file's messages."""
+def ordered_delivery(spark: SparkSession, folder: str, unbroken: int | None = None) -> DataFrame:
+    """Request messages as the sink received them: seq is the position among the file's messages.
+
+    With ``unbroken``, the number of the topic's partitions, no two files are interleaved within a partition.
+    """
     from pyspark.sql import Window
 
     sink = M.FolderSink(scratch_path(spark, "ordered-delivery"))
     _, lines = ingest(spark, folder, [REQUEST])
-    sink.write(M.in_file_order(M.to_messages(lines)))
+    messages = M.to_messages(lines)
+    sink.write(M.unbroken_files(messages, unbroken) if unbroken else M.in_file_order(messages))
     got = sink.read_with_position(spark)
     w = Window.partitionBy("file_id").orderBy("_sink_file", "_sink_row")
     return got.select("topic", "file_id", "line_no", F.row_number().over(w).cast("long").alias("seq"))
