@@ -10,6 +10,11 @@ the route's topic folder, with rejects and audit beside it::
     python -m dropline.cli stream request --tables /data/tables --out /data/out/request \\
         --checkpoint /data/ckpt/request [--topic requests] [--start-us 1775001600000000] [--once]
 
+The folder service watches the real folder of every route and publishes what arrives in it::
+
+    python -m dropline.cli serve --routes /data/tables/ingest_routes.parquet --out /data/out/service \\
+        [--broker host:port] [--unbroken <partitions of a topic>] [--every "1 minute"] [--once]
+
 ``--sink`` also publishes messages keyed by file name, to a folder or to ``kafka://host:port``.
 """
 
@@ -22,7 +27,8 @@ from dropline.operators.messages import sink_for
 from dropline.plans import reports, routes
 from dropline.sources import tables as S
 from dropline.streaming.ingest import table_stream
-from dropline.streaming.sources import stream_table
+from dropline.streaming.service import folder_service, run_service
+from dropline.streaming.sources import capture_stream
 
 
 def batch_jobs() -> dict:
@@ -54,16 +60,26 @@ def main(argv: list[str] | None = None) -> int:
     st.add_argument("--sink", help="publish keyed messages to this folder or kafka://host:port,...")
     st.add_argument("--max-files-per-trigger", type=int)
     st.add_argument("--once", action="store_true", help="process what is available, then stop")
+    sv = sub.add_parser("serve", help="watch the drop folders of all routes and publish each new file's lines")
+    sv.add_argument("--routes", required=True, help="table of routes (Parquet) with a dir_path each")
+    sv.add_argument("--out", required=True, help="folder for each route's topics, rejects, audit, file states and checkpoint")
+    sv.add_argument("--broker", help="publish to this broker (host:port,...) instead of a folder for each topic")
+    sv.add_argument("--unbroken", type=int, metavar="PARTITIONS", help="never interleave two files within one of a topic's partitions")
+    sv.add_argument("--every", default="1 minute", help="how often to look")
+    sv.add_argument("--once", action="store_true", help="look once, then stop")
     args = parser.parse_args(argv)
 
     spark = _session()
     if args.mode == "batch":
         batch_jobs()[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.mode == "serve":
+        run_service(folder_service(spark, spark.read.parquet(args.routes), args.out, args.broker, args.unbroken), args.once, args.every)
+        return 0
     rs = table_stream(spark, args.tables, args.route, S.ingest_routes(spark, args.tables), args.out,
                       sink=sink_for(args.sink) if args.sink else None,
                       start_us=args.start_us, topic=args.topic, checkpoint=args.checkpoint)
-    query = rs.start(stream_table(spark, args.tables, S.DROP_FILES, args.max_files_per_trigger),
+    query = rs.start(capture_stream(spark, args.tables, args.max_files_per_trigger),
                      available_now=args.once)
     query.awaitTermination()
     return 0

@@ -32,7 +32,7 @@ from dropline.operators import messages as M
 from dropline.plans import ingest as I
 from dropline.session import checkpoint_root
 from dropline.sources import tables as S
-from dropline.streaming.sources import stream_table
+from dropline.streaming.sources import capture_stream
 
 # The version log is partitioned by a hash of (zone, file_name) into this many buckets, so a
 # batch reads its own names' buckets only.
@@ -124,7 +124,8 @@ class RouteStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read more than once (facts, lines): keep its rows for the batch's
         # duration, spread over the cores when the source gave few splits.
-        files = S.spread(batch.where(I.in_zones(self.zones)), "file_id").persist()
+        # Rows without an id only say that delete events arrived.
+        files = S.spread(batch.where(F.col("file_id").isNotNull() & I.in_zones(self.zones)), "file_id").persist()
         now = I.file_facts(files).persist()
         try:
             events = self.events() if self.events else None
@@ -220,7 +221,7 @@ def start_route_streams(spark: SparkSession, folder: str, outs: dict[str, str],
     started = []
     for route, out in outs.items():
         rs = table_stream(spark, folder, route, routes, out, sink=sink)
-        started.append((rs, rs.start(stream_table(spark, folder, S.DROP_FILES, max_files_per_trigger))))
+        started.append((rs, rs.start(capture_stream(spark, folder, max_files_per_trigger))))
     return started
 
 

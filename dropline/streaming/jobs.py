@@ -15,7 +15,7 @@ from dropline.session import scratch_path
 from dropline.sources import tables as S
 from dropline.streaming import monitors as MON
 from dropline.streaming.ingest import run_route_stream, table_stream
-from dropline.streaming.sources import stream_table
+from dropline.streaming.sources import capture_stream, stream_table
 
 # A name width no real name reaches, for readers that accept every name.
 UNLIMITED_WIDTH = 2_147_483_647
@@ -45,7 +45,7 @@ def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ingest audit maintained continuously: one stream over every route of the routes table,
     appending one audit row per route and processed version at each batch, idempotently."""
     rs = table_stream(spark, folder, None, S.ingest_routes(spark, folder), scratch_path(spark, "audit-stream"), lines=False)
-    rs.start(stream_table(spark, folder, S.DROP_FILES)).awaitTermination()
+    rs.start(capture_stream(spark, folder)).awaitTermination()
     return rs.audit()
 
 
@@ -60,7 +60,7 @@ def file_arrival_stream(spark: SparkSession, folder: str, zone: str = "bank") ->
         "route string, zone string, topic string, stamp_header boolean, replay_on_modify boolean, "
         "name_width int, charset string")
     rs = table_stream(spark, folder, "arrivals", watch, scratch_path(spark, "arrivals"))
-    rs.start(stream_table(spark, folder, S.DROP_FILES)).awaitTermination()
+    rs.start(capture_stream(spark, folder)).awaitTermination()
     return rs.messages().select("file_id", "file_name", "line_no", "value")
 
 

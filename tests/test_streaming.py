@@ -194,3 +194,21 @@ def test_a_retried_batch_leaves_nothing_of_its_first_attempt(spark, versions, tm
     assert rs.messages().count() == 1
     rs.process(version(2, 1, content=b"\xff"), 0)  # the same batch, but the file is no longer readable
     assert rs.messages().count() == 0 and [r.file_id for r in rs.rejects().collect()] == [2]
+
+
+def test_a_delete_event_after_the_last_file_starts_a_batch(spark, versions, tmp_path):
+    """The event comes between two runs of the stream, and no file after it."""
+    from dropline.streaming.sources import capture_stream
+
+    folder, event, version = versions
+    version(1, 1), version(2, 5)
+
+    def run():
+        rs = stream_of(spark, folder, str(tmp_path / "out"))
+        rs.start(capture_stream(spark, folder)).awaitTermination()
+        return sorted(r.value for r in rs.messages().collect())
+
+    assert run() == ["v1"]
+    event(1, "ENTRY_DELETE", 3, 9)
+    assert run() == ["v1", "v5"]
+    assert run() == ["v1", "v5"]
