@@ -27,7 +27,7 @@ from dropline.llm.words import mix, slices, split_words
 #: Smoothing counts every word of a vocabulary of 2^20 once more: observations added, and each word's share of them.
 ADDED, ANY_WORD = 2.0 ** 20, 2.0 ** -20
 #: Bytes of text whose n-grams travel together; least number of parts, and words for each part beyond that.
-GROUP_BYTES, PARTS, PART_WORDS = 1 << 23, 128, 1 << 20
+GROUP_BYTES, PARTS, PART_WORDS = 1 << 21, 128, 1 << 20
 #: Texts whose sums a task holds before it hands them on.
 HELD_TEXTS = 1 << 22
 #: Stands before the first and after the last word of a text.
@@ -136,7 +136,7 @@ def _weigh(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.Recor
         losses *= times / 2
         at = 0
         for r in rows:
-            n = len(r[1]) // 4
+            n = r[1].size // 4
             shares.add(r[0], text[at:at + n] >> 1, losses[:, at:at + n])
             at += n
 
@@ -146,9 +146,10 @@ def _weigh(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.Recor
         heads = batch.filter(pa.array([p < 0 for p in parts]))
         if heads.num_rows:
             yield pa.RecordBatch.from_arrays([heads.column(1), heads.column(2), heads.column(3), pa.nulls(heads.num_rows, pa.binary())], ["group", "ids", "texts", "losses"])
-        for p, group, *packed in zip(parts, batch.column(1).to_pylist(), *(batch.column(k).to_pylist() for k in (3, 4, 5))):
+        for at, (p, group) in enumerate(zip(parts, batch.column(1).to_pylist())):
             if p < 0:
                 continue
+            packed = [batch.column(k)[at].as_buffer() for k in (3, 4, 5)]  # read in place: rows are large
             if p != part and rows:
                 count()
                 rows = []
