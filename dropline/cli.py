@@ -24,7 +24,7 @@ import argparse
 import sys
 
 from dropline.operators.messages import sink_for
-from dropline.plans import reports, routes
+from dropline.plans import payments, reports, routes
 from dropline.sources import tables as S
 from dropline.streaming.ingest import table_stream
 from dropline.streaming.service import folder_service, run_service
@@ -34,11 +34,11 @@ from dropline.streaming.sources import capture_stream
 def batch_jobs() -> dict:
     """Every batch job taking (spark, folder), by name."""
     jobs = {}
-    for module in (reports, routes):
+    for module in (payments, reports, routes):
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
                 jobs[name] = fn
-    for helper in ("utc_micros", "ingest", "publish_all_routes", "RejectedFiles"):
+    for helper in ("utc_micros", "ingest", "publish_all_routes", "RejectedFiles", "load_payments", "loaded_table"):
         jobs.pop(helper, None)
     return jobs
 

@@ -16,6 +16,7 @@ FS_EVENTS = "fs_events"
 INGEST_ROUTES = "ingest_routes"
 REMOTE_ENTRIES = "remote_entries"
 TOPIC_MESSAGES = "topic_messages"
+BANK_EXCHANGE = "bank_exchange"
 
 DROP_FILE_META = ["file_id", "zone", "dir_path", "file_name", "is_dir", "size_bytes", "modified_at"]
 

@@ -96,3 +96,10 @@ def completeness_stream(spark: SparkSession, folder: str) -> DataFrame:
     MON.completeness_stream(stream_table(spark, folder, S.TOPIC_MESSAGES), out).awaitTermination()
     rows = MON.read_rows(spark, out, "msg_key binary, headers long, stated long, received long")
     return MON.completeness_result(rows)
+
+
+def overdue_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment requests that the bank has not answered within 24 hours, tracked continuously."""
+    out = scratch_path(spark, "overdue-requests")
+    MON.overdue_requests_stream(stream_table(spark, folder, S.BANK_EXCHANGE), out).awaitTermination()
+    return MON.overdue_requests(MON.read_rows(spark, out, MON.OVERDUE_STATE))

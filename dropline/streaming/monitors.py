@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dropline.operators import records as R
 from dropline.operators import topics as TP
 from dropline.operators.events import EVENT_KEY
 from dropline.session import checkpoint_root
@@ -113,3 +114,30 @@ def completeness_result(rows: DataFrame) -> DataFrame:
     return per.select(TP.decode_utf8("msg_key").alias("file_key"), "headers",
                       F.coalesce(F.col("stated"), F.lit(0)).cast("long").alias("stated"), "received",
                       status.alias("status"))
+
+
+OVERDUE_STATE = "reference string, sent_at timestamp, answered_at timestamp, newest timestamp"
+
+
+def overdue_requests_stream(exchange: DataFrame, out: str):
+    """Start tracking when each payment request was sent and first answered, over a stream of bank_exchange rows.
+
+    The state of a reference is three times that only move in one direction, so messages may arrive in any
+    order and more than once.  Messages without a reference share one row, which only tells the newest time.
+    """
+    when = lambda topic: F.min(F.when(F.col("topic") == topic, F.col("msg_time")))
+    per = exchange.select(R.reference().alias("reference"), "topic", "msg_time").groupBy("reference").agg(
+        when(R.REQUESTS).alias("sent_at"), when(R.RESPONSES).alias("answered_at"), F.max("msg_time").alias("newest"))
+    return _run(per, out, "update")
+
+
+def overdue_requests(rows: DataFrame, hours: int = 24) -> DataFrame:
+    """(reference, sent_at) of requests that no answer reached within ``hours``, judged at the newest message's time.
+
+    An answer that arrives later but bears an early enough time takes its request off the list.
+    """
+    per = latest_per_key(rows, ["reference"])
+    due = F.col("sent_at") + F.make_dt_interval(hours=F.lit(hours))
+    open_ = F.col("answered_at").isNull() | (F.col("answered_at") > due)
+    now = rows.agg(F.max("newest")).first()[0]
+    return per.where(F.col("reference").isNotNull() & open_ & (due <= F.lit(now).cast("timestamp"))).select("reference", "sent_at")
