@@ -152,17 +152,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
 
 def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Enough confirmed links (a, b) between classes to connect all that are similar."""
-    rows = heads.select("id", "n_shingles", "odd", F.explode("bands").alias("band"))
+    rows = heads.select("id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     rows = rows.join(shared, "band")
     # The original of many copies shares more bands with more of them than any copy does.
     weight = rows.groupBy("id").agg(F.sum(F.log("size")).alias("weight"))
-    rows = stored(rows.join(weight, "id").select("band", "id", "n_shingles", "odd", "weight"), "bands")
+    rows = stored(rows.join(weight, "id").select("band", "id", "weight"), "bands")
+    sketches = stored(heads.select("id", "n_shingles", "odd").join(weight.select("id"), "id", "left_semi"), "compared-sketches")
     texts = stored(semi_join(docs, weight.select("id"), "id"), "compared-texts")
     limit, compared, turn = most_bits(percent / 100), None, 0
     now, last = rows.withColumn("group", F.col("id")), False
     while True:
-        pairs = _within_bands(now, turn, last, limit, percent)
+        pairs = _within_bands(now, sketches, turn, last, limit, percent)
         if compared is not None:
             for a, b in (("a", "b"), ("b", "a")):
                 pairs = pairs.join(compared.select(F.col(a).alias("hub"), F.col(b).alias("id")), ["hub", "id"], "left_anti")
@@ -181,21 +182,24 @@ def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
         last = left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS or found.where("similar").isEmpty()
 
 
-def _within_bands(rows: DataFrame, turn: int, every: bool, limit: int, percent: int) -> DataFrame:
+def _within_bands(rows: DataFrame, sketches: DataFrame, turn: int, every: bool, limit: int, percent: int) -> DataFrame:
     """Distinct pairs (hub, id) of classes that share a band but no group and may be similar.
 
     Their sizes must allow the overlap and their sketches must be alike.  Each class is paired with its
     band's hub: at first the one of most weight, later one at random.  With ``every`` it is paired with
     all others.
     """
+    near = (100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")) & (_differing_bits("odd", "hub_odd") <= limit)
+    of_hub = sketches.select(F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
     order = F.xxhash64("id", F.lit(turn)).cast("double") if turn else F.col("weight")
-    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group", "n_shingles", "odd")).alias("hub")) \
+    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group")).alias("hub")) \
         .where("low <> high")
     if every:
-        hubs = rows.join(bands.select("band"), "band", "left_semi")
-    else:
-        hubs = bands.select("band", "hub.*")
-    hubs = hubs.select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
-    apart = F.col("group") < F.col("hub_group") if every else F.col("group") != F.col("hub_group")
-    near = 100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")
-    return rows.join(hubs, "band").where(apart & near & (_differing_bits("odd", "hub_odd") <= limit)).select("hub", "id").distinct()
+        # All pairs are too many to be made before the sketches have judged them.
+        left = rows.join(bands.select("band"), "band", "left_semi").join(sketches, "id")
+        hubs = left.select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
+        return left.join(hubs, "band").where((F.col("group") < F.col("hub_group")) & near).select("hub", "id").distinct()
+    hubs = bands.select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"))
+    # Copies share many bands and one hub: sketches travel once for each pair, not for each band.
+    pairs = rows.join(hubs, "band").where(F.col("group") != F.col("hub_group")).select("hub", "id").distinct()
+    return pairs.join(sketches, "id").join(of_hub, "hub").where(near).select("hub", "id")
