@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropline.llm.storage import stored
+
 FILTERS = "ABCDE"
 MEASURES = ["documents", "good", "toxic"]
 #: Which entries of an axis a sum takes.
@@ -49,8 +51,9 @@ def failure_patterns(docs: DataFrame, labels: DataFrame, part: str = "lang", doc
                                                           F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     pattern = sum((F.when(fails, 1 << k).otherwise(0) for k, fails in enumerate(text_failures("text"))), F.lit(0))
-    rows = texts.select("id", "part", pattern.alias("pattern"), F.unhex(F.sha2("text", 256)).alias("same")) \
-        .join(known, "id", "left").na.fill(0, ["good", "toxic"])
+    # Written once, so that the texts are read once for all the counts below.
+    rows = stored(texts.select("id", "part", pattern.alias("pattern"), F.unhex(F.sha2("text", 256)).alias("same"))
+                  .join(known, "id", "left").na.fill(0, ["good", "toxic"]), "filter-failures")
     counts = lambda df, sign: df.groupBy("part", "pattern").agg(
         F.sum(F.lit(sign)).alias("documents"), F.sum(sign * F.col("good")).alias("good"), F.sum(sign * F.col("toxic")).alias("toxic"))
     # The first row of each text passes the last filter; what is left of all rows without those fails it.
