@@ -9,8 +9,9 @@
 
 Pairs are not formed within a band.  Each class of a band is compared with one hub, links merge into
 components, and only classes still apart are compared again: first with other hubs, at last with
-each other.  So no link is lost, and a large group of copies costs a number of comparisons in
-proportion to its size.
+each other.  For the last, bands with one hub form a cell, and cells are cut into blocks of bounded
+size.  A block's task compares sketches and sets where they are and returns only links that join
+something new.  So no link is lost, and the rows made grow with the classes, not with their pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SAMPLES, BANDED, BAND, BITS = 256, 128, 4, 1024
 PAIRS_A_ROW, HUB_ROUNDS = 1_000, 6
 #: Texts compared with one copy of a hub's text.
 MEMBERS = 64
+#: Classes and shingles of one part of a cell; a block holds two parts at most, but any single text whole.
+PART_CLASSES, PART_SHINGLES = 2_000, 500_000
 _FLIP = (seeds(31, SAMPLES) >> np.uint64(32)).astype(np.uint32)
 _TIMES = (seeds(32, SAMPLES) >> np.uint64(20)).astype(np.uint32) | np.uint32(1)
 
@@ -161,17 +164,15 @@ def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
     sketches = stored(heads.select("id", "n_shingles", "odd").join(weight.select("id"), "id", "left_semi"), "compared-sketches")
     texts = stored(semi_join(docs, weight.select("id"), "id"), "compared-texts")
     limit, compared, turn = most_bits(percent / 100), None, 0
-    now, last = rows.withColumn("group", F.col("id")), False
+    now = rows.withColumn("group", F.col("id"))
     while True:
-        pairs = _within_bands(now, sketches, turn, last, limit, percent)
+        pairs = _with_hubs(now, sketches, turn, limit, percent)
         if compared is not None:
             for a, b in (("a", "b"), ("b", "a")):
                 pairs = pairs.join(compared.select(F.col(a).alias("hub"), F.col(b).alias("id")), ["hub", "id"], "left_anti")
         found = stored(compare_pairs(stored(pairs, "pairs"), texts, n, percent), "compared")
         compared = found if compared is None else compared.unionByName(found)
         links = compared.where("similar").select("a", "b")
-        if last:
-            return links
         now = rows.join(stored(components(links), "groups"), "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
         # Pairs of a band less those within its groups.
         sizes = now.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("own"))
@@ -179,27 +180,69 @@ def link_classes(heads: DataFrame, docs: DataFrame, n: int, percent: int) -> Dat
         if not left:
             return links
         turn += 1
-        last = left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS or found.where("similar").isEmpty()
+        if left <= PAIRS_A_ROW * size or turn == HUB_ROUNDS or found.where("similar").isEmpty():
+            return links.unionByName(stored(link_apart(now, sketches, texts, n, percent), "last-links"))
 
 
-def _within_bands(rows: DataFrame, sketches: DataFrame, turn: int, every: bool, limit: int, percent: int) -> DataFrame:
+def _with_hubs(rows: DataFrame, sketches: DataFrame, turn: int, limit: int, percent: int) -> DataFrame:
     """Distinct pairs (hub, id) of classes that share a band but no group and may be similar.
 
     Their sizes must allow the overlap and their sketches must be alike.  Each class is paired with its
-    band's hub: at first the one of most weight, later one at random.  With ``every`` it is paired with
-    all others.
+    band's hub: at first the one of most weight, later one at random.
     """
     near = (100 * F.least("n_shingles", "hub_size") >= percent * F.greatest("n_shingles", "hub_size")) & (_differing_bits("odd", "hub_odd") <= limit)
     of_hub = sketches.select(F.col("id").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
     order = F.xxhash64("id", F.lit(turn)).cast("double") if turn else F.col("weight")
-    bands = rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group")).alias("hub")) \
-        .where("low <> high")
-    if every:
-        # All pairs are too many to be made before the sketches have judged them.
-        left = rows.join(bands.select("band"), "band", "left_semi").join(sketches, "id")
-        hubs = left.select("band", F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("n_shingles").alias("hub_size"), F.col("odd").alias("hub_odd"))
-        return left.join(hubs, "band").where((F.col("group") < F.col("hub_group")) & near).select("hub", "id").distinct()
-    hubs = bands.select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"))
+    hubs = _hubs(rows, order).select("band", F.col("hub.id").alias("hub"), F.col("hub.group").alias("hub_group"))
     # Copies share many bands and one hub: sketches travel once for each pair, not for each band.
     pairs = rows.join(hubs, "band").where(F.col("group") != F.col("hub_group")).select("hub", "id").distinct()
     return pairs.join(sketches, "id").join(of_hub, "hub").where(near).select("hub", "id")
+
+
+def _hubs(rows: DataFrame, order: Column) -> DataFrame:
+    """The hub of each band that holds more than one group: its class of highest ``order``."""
+    return rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(order.alias("by"), "id", "group")).alias("hub")) \
+        .where("low <> high")
+
+
+def link_apart(rows: DataFrame, sketches: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar classes which share a band in ``rows`` (band, id, weight, group)."""
+    cells = rows.join(_hubs(rows, F.col("weight")).select("band", F.col("hub.id").alias("cell")), "band").select("cell", "id", "group").distinct()
+    cells = stored(cells.join(sketches, "id"), "cells")
+    parts = cells.groupBy("cell").agg(F.ceil(F.greatest(F.count("*") / PART_CLASSES, F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    blocks = cells.join(parts, "cell").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .select("cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "group", "odd")
+
+    def link(block: pa.Table) -> pa.Table:
+        return _link_block(block, n, percent)
+
+    return blocks.join(texts, "id").groupBy("cell", "low", "high").applyInArrow(link, "a long, b long")
+
+
+def _link_block(block: pa.Table, n: int, percent: int) -> pa.Table:
+    """Similar classes of a block, as few links as connect its groups; a block of two parts compares one with the other."""
+    text = block["text"].combine_chunks()
+    sets = [x for a, b in slices(text) for x in shingle_sets(split_words(text.slice(a, b - a), SPACED, lower=True), n)]
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    size = np.array([len(sets[k]) for k in order])
+    end = np.cumsum(size)
+    shingles = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)[1]
+    ids, group, part = (block[c].to_numpy()[order] for c in ("id", "group", "part"))
+    odd = np.array(block["odd"].to_pylist(), np.int64).view(np.uint64)[order]
+    two = block["low"][0] != block["high"][0]
+    limit, links, own = most_bits(percent / 100), [], np.zeros(len(shingles), dtype=bool)
+    for k in range(len(ids)):
+        stop = int(np.searchsorted(percent * size, 100 * size[k], side="right"))
+        others = k + 1 + np.flatnonzero((group[k + 1:stop] != group[k]) & ((part[k + 1:stop] != part[k]) | (not two)))
+        others = others[np.bitwise_count(odd[others] ^ odd[k]).sum(axis=1) <= limit]
+        mine = shingles[end[k] - size[k]:end[k]]
+        own[mine] = True
+        for other in others.tolist():
+            if group[other] != group[k]:
+                both = int(np.count_nonzero(own[shingles[end[other] - size[other]:end[other]]]))
+                if 100 * both >= percent * (size[k] + size[other] - both):
+                    links.append((ids[k], ids[other]))
+                    group[group == group[other]] = group[k]
+        own[mine] = False
+    return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])

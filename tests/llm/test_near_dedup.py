@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from dropline.llm import near_dedup
 from dropline.llm.components import components
 from dropline.llm.near_dedup import most_bits, near_duplicates, odd_sketch, samples
 
@@ -62,6 +63,23 @@ def test_against_all_pairs(spark, n):
     assert got == brute(docs, n, 80)
 
 
+def test_classes_still_apart_are_compared_in_small_parts(spark, monkeypatch):
+    """Texts that share a long passage but are not alike, with some that are, cut into parts of three."""
+    monkeypatch.setattr(near_dedup, "PART_CLASSES", 3)
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 900)
+    rng = random.Random(12)
+    passage = [f"p{k}" for k in range(100)]
+    docs = []
+    for k in range(30):
+        own = [f"o{k}x{j}" for j in range(18)]
+        docs.append((k, " ".join(passage + own)))
+        if k % 4 == 0:
+            docs.append((100 - k, " ".join(passage + own[:-rng.randint(1, 9)])))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table, 4).collect()}
+    assert got == brute(docs, 4, 80) and len({c for _, c in got.values()}) > 10
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
