@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,6 +30,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"[A-Za-z0-9+/_.=@-]{16,}")
 PART = re.compile(r"[^.]{16,}")
 ASSIGNED_LENGTH = 6
+MAIL = re.compile(r"[A-Za-z0-9+_.-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+\.?")
+#: What stands before the password in an address such as scheme://user:password@host.
+USER = re.compile(r"//[^\s/:@]*:")
+#: Automata learn from the first so many characters of an example and judge longer tokens by stretches of that length.
+STRETCH = 128
 #: Different examples kept of each sort, and the least score of a learned span.
 EXAMPLES, LEAST_SCORE = 1_000, 6.0
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -49,13 +55,29 @@ def other_tokens(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple
     """(start, end) of long tokens that overlap no span.
 
     Tokens may hold dots, but neither begin nor end with one.  Of a token that a span overlaps, the long
-    parts between dots count that none overlaps.  Mail addresses are no tokens.
+    parts between dots count that none overlaps.  Mail addresses are no tokens; of anything else with an
+    ``@``, such as the password and host of a connection address, the part before the last one counts.
     """
-    free = lambda start, end: not any(a < end and start < b for a, _, b in spans)
+    begins, ends = [], []  # spans joined where they overlap
+    for a, _, b in spans:
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            begins.append(a)
+            ends.append(b)
+
+    def free(start: int, end: int) -> bool:
+        k = bisect_right(ends, start)
+        return k == len(ends) or begins[k] >= end
+
+    passwords = {m.end() for m in USER.finditer(text)} if "@" in text else set()
     for m in RUN.finditer(text):
-        if "@" in m[0]:
-            continue
-        start, end = m.end() - len(m[0].lstrip(".")), m.start() + len(m[0].rstrip("."))
+        token = m[0]
+        if "@" in token:
+            if m.start() not in passwords and MAIL.fullmatch(token):
+                continue
+            token = token[:token.rindex("@")]
+        start, end = m.start() + len(token) - len(token.lstrip(".")), m.start() + len(token.rstrip("."))
         if end - start < 16:
             continue
         if free(start, end):
@@ -160,8 +182,12 @@ class FormatModel:
         self.others = Automaton(others) if others else None
 
     def score(self, token: str) -> float:
+        """Difference of log-likelihoods; of a token longer than STRETCH the mean over all its stretches."""
         if self.credentials is None:
             return -math.inf
+        if len(token) > STRETCH:
+            starts = [*range(0, len(token) - STRETCH, STRETCH), len(token) - STRETCH]
+            return sum(self.score(token[k:k + STRETCH]) for k in starts) / len(starts)
         # Without other tokens to compare with, any class is as likely as another.
         other = self.others.log_likelihood(token) if self.others else -len(token) * math.log(8)
         return self.credentials.log_likelihood(token) - other
@@ -178,6 +204,7 @@ def _examples(batches: Iterator[pa.RecordBatch], examples: int) -> Iterator[pa.R
     found: dict[tuple[bool, str], set[tuple[int, str]]] = {}
 
     def add(credential: bool, token: str) -> None:
+        token = token[:STRETCH]
         same = found.setdefault((credential, shape(token)), set())
         same.add((zlib.crc32(token.encode()), token))
         if len(same) >= 2 * examples:
@@ -199,7 +226,7 @@ def _examples(batches: Iterator[pa.RecordBatch], examples: int) -> Iterator[pa.R
 
 
 def learn_formats(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> FormatModel:
-    """Learn from all documents, with at most ``examples`` different tokens of each sort.
+    """Learn from all documents, with at most ``examples`` different tokens of each sort, STRETCH characters of each.
 
     Every shape gives its first token before any gives its second, and so on, so rare formats are among them.
     """
