@@ -23,6 +23,8 @@ DIMENSIONS = 1024
 EXAMPLES = 5_000
 UNKNOWN = "und"
 _SLICE, _KEPT = 1 << 20, 60_000
+#: Most counts (texts x trigrams) held at once, and trigrams whose vectors are.
+_COUNTS, _VECTORS = 1 << 24, 1 << 14
 _BLANK = 32
 
 
@@ -80,8 +82,12 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         return out
     following = np.append(codes, _BLANK)[middle + 1]
     keys, place = np.unique(codes[middle - 1] << 42 | codes[middle] << 21 | following, return_inverse=True)
+    if len(texts) > 1 and len(texts) * len(keys) > _COUNTS:
+        half = len(texts) // 2
+        return np.concatenate([text_vectors(texts[:half]), text_vectors(texts[half:])])
     counts = np.bincount(text[middle] * len(keys) + place, minlength=len(texts) * len(keys)).reshape(len(texts), -1)
-    out = counts.astype(np.float32) @ _TRIGRAMS.of(keys)
+    for k in range(0, len(keys), _VECTORS):
+        out += counts[:, k:k + _VECTORS].astype(np.float32) @ _TRIGRAMS.of(keys[k:k + _VECTORS])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 

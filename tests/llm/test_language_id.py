@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -33,6 +34,17 @@ def test_text_vectors_are_sums_of_rotated_products():
     assert np.allclose(got[1], expected / np.linalg.norm(expected), atol=1e-5) and not got[2].any()
 
 
+def test_many_short_texts_need_little_memory():
+    """Random Chinese characters: nearly every trigram is new."""
+    rng = random.Random(2)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(25)) for _ in range(5_000)]
+    tracemalloc.start()
+    got = text_vectors(texts)
+    assert tracemalloc.get_traced_memory()[1] < 600 << 20
+    tracemalloc.stop()
+    assert np.allclose(got[4_321], text_vectors(texts[4_321:4_322])[0], atol=1e-6)
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert Profiles({}).names == [] and identify_languages(docs, learn_profiles(docs)).first().lang_pred == "und"
