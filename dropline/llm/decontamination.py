@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropline.llm.storage import stored
 from dropline.llm.words import ALNUM, mix, slices, split_words
 
 WINDOW = 13
 #: Patterns searched in one pass over the documents; more items take more passes.
-PATTERNS_A_PASS = 1_000_000
+PATTERNS_A_PASS = 250_000
 _TABLE = 1 << 18
 _STRIDE = 128
-_SCHEMA = "{id} {kind}, n_words long, hits array<struct<start:long,end:long>>, items array<string>"
+_SCHEMA = "doc_id {kind}, n_words long, hits array<struct<start:long,end:long>>, items array<string>"
 
 
 class PatternSet:
@@ -132,31 +133,36 @@ def find_passages(docs: DataFrame, items: DataFrame, n: int = WINDOW, doc_id: st
 
     A-Z count as a-z; words are runs of ASCII letters, digits and characters beyond ASCII.  An item of
     fewer than ``n`` words is one passage; one without words is never found.  Null texts have no
-    words; an item without an id marks words but is not listed.  The documents are read once, and once
-    more for every further ``patterns_a_pass`` item words.
+    words; an item without an id marks words but is not listed.  Every row is judged by itself, also if
+    its id is null or repeated.  The documents are read once, and once more for every further
+    ``patterns_a_pass`` item words.
     """
     spark = docs.sparkSession
     kind = dict(docs.dtypes)[doc_id]
-    docs = docs.select(doc_id, F.col(text).cast("string"))
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     items = items.select(F.col(item_id).cast("string"), F.col(item_text).cast("string")).where(F.col(item_text).isNotNull())
     # An item word takes at least two bytes with its delimiter.
     size = items.agg(F.coalesce(F.sum(F.length(item_text) / 2 + 1), F.lit(0))).first()[0]
     passes = int(size // patterns_a_pass) + 1
+    if passes > 1:
+        # Passes meet again by row; numbers of rows last only where the rows are written down.
+        docs = stored(docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text"), "numbered-documents")
+        kind = f"struct<doc_id:{kind},row:long>"
     parts = []
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(passes)) == k)
         sets = spark.sparkContext.broadcast(pattern_sets([tuple(r) for r in part.toLocalIterator()], n))
-        parts.append(docs.mapInArrow(partial(_search, sets=sets), _SCHEMA.format(id=f"`{doc_id}`", kind=kind)))
+        parts.append(docs.mapInArrow(partial(_search, sets=sets), _SCHEMA.format(kind=kind)))
     if passes == 1:
-        return parts[0]
+        return parts[0].withColumnRenamed("doc_id", doc_id)
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
-    merged = found.groupBy(doc_id).agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
+    merged = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
                                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     joined = F.expr("""aggregate(hits, cast(array() as array<struct<start:bigint,end:bigint>>), (done, x) ->
         if(size(done) > 0 and element_at(done, -1).end >= x.start,
            concat(slice(done, 1, size(done) - 1),
                   array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end)))),
            concat(done, array(x))))""")
-    return merged.withColumn("hits", joined)
+    return merged.select(F.col("doc_id.doc_id").alias(doc_id), "n_words", joined.alias("hits"), "items")

@@ -56,6 +56,14 @@ def test_several_passes_give_the_same(spark):
     check(spark, 60)
 
 
+def test_rows_of_one_id_stay_apart_in_several_passes(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (1, "x y"), (None, "a b c d e"), (None, "z")], "key long, text string")
+    tests = spark.createDataFrame([("i", "a b c d e"), ("k", "x y")], "item_id string, text string")
+    for limit in (2, 10**6):
+        got = sorted((r.key or 0, r.n_words, len(r.hits), r["items"]) for r in find_passages(docs, tests, 5, "key", patterns_a_pass=limit).collect())
+        assert got == [(0, 1, 0, []), (0, 5, 1, ["i"]), (1, 2, 1, ["k"]), (1, 6, 1, ["i"])]
+
+
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
