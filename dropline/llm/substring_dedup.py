@@ -132,7 +132,7 @@ def _pick(batches: Iterator[pa.RecordBatch], bits, parts: int, width: int, run:
             some = _maybe_repeated(marks(words, at, width, run), bits.value)
             if some.any():
                 at, text = at[some], text[some]
-                gathered.append((sequence_hashes(words.hashes, width)[at], ids[a:b][text], at - words.first[text]))
+                gathered.append((sequence_hashes(words.hashes, width)[at], ids[a:b][text]))
                 size += len(at)
             if size > GATHER:
                 yield _settled(gathered, parts)
@@ -141,84 +141,82 @@ def _pick(batches: Iterator[pa.RecordBatch], bits, parts: int, width: int, run:
         yield _settled(gathered, parts)
 
 
-def _first_by_window(gathered: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Windows, documents and places, one for each window and document, and whether a smaller document has it."""
-    window, doc, at = (np.concatenate(x) for x in zip(*gathered))
-    order = np.lexsort((at, doc, window))
-    window, doc, at = window[order], doc[order], at[order]
+def _first_by_window(gathered: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows and documents, one for each window and document, and whether a smaller document has it."""
+    window, doc = (np.concatenate(x) for x in zip(*gathered))
+    order = np.lexsort((doc, window))
+    window, doc = window[order], doc[order]
     same = np.zeros(len(window), dtype=bool)
     same[1:] = window[1:] == window[:-1]
     again = same.copy()
     again[1:] &= doc[1:] == doc[:-1]
     start = np.flatnonzero(~same)
     later = doc != np.repeat(doc[start], np.diff(np.append(start, len(doc))))
-    return window[~again], doc[~again], at[~again], later[~again]
+    return window[~again], doc[~again], later[~again]
 
 
 def _settled(gathered: list[tuple], parts: int) -> pa.RecordBatch:
-    """Packed rows by part: open windows, and places already known to be repeated."""
-    window, doc, at, later = _first_by_window(gathered)
+    """Packed rows by part: open windows, and those already known to be repeated."""
+    window, doc, later = _first_by_window(gathered)
     part = (window % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
-    window, doc, at, later, part = window[order], doc[order], at[order], later[order], part[order]
+    window, doc, later, part = window[order], doc[order], later[order], part[order]
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     rows = []
     for a, b in zip(cuts[:-1], cuts[1:]):
         known = later[a:b]
-        rows.append((int(part[a]), window[a:b][~known].tobytes(), doc[a:b][~known].tobytes(), at[a:b][~known].astype(np.int32).tobytes(),
-                     doc[a:b][known].tobytes(), at[a:b][known].astype(np.int32).tobytes()))
-    kinds = [pa.int64()] + [pa.binary()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "window", "doc", "at", "later_doc", "later_at"])
+        rows.append((int(part[a]), window[a:b][~known].tobytes(), doc[a:b][~known].tobytes(), window[a:b][known].tobytes(), doc[a:b][known].tobytes()))
+    kinds = [pa.int64()] + [pa.binary()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "window", "doc", "later_window", "later_doc"])
 
 
 def _resolve(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Places of windows that a smaller document has, packed by the part of their document."""
-    open_windows, doc, at = [], [], []
+    """Windows that a smaller document has, packed by the part of their document."""
+    open_windows, window, doc = [], [], []
     numbers = lambda value, kind: np.frombuffer(value.as_buffer(), kind)
     for batch in batches:
         for row in zip(*batch.columns):
-            open_windows.append((numbers(row[1], np.uint64), numbers(row[2], np.int64), numbers(row[3], np.int32)))
+            open_windows.append((numbers(row[1], np.uint64), numbers(row[2], np.int64)))
+            window.append(numbers(row[3], np.uint64))
             doc.append(numbers(row[4], np.int64))
-            at.append(numbers(row[5], np.int32))
     if open_windows:
-        _, found, place, later = _first_by_window(open_windows)
-        doc, at = np.concatenate([*doc, found[later]]), np.concatenate([*at, place[later]])
+        again, found, later = _first_by_window(open_windows)
+        doc, window = np.concatenate([*doc, found[later]]), np.concatenate([*window, again[later]])
         part = (mix(doc) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        doc, at, part = doc[order], at[order], part[order]
+        doc, window, part = doc[order], window[order], part[order]
         cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
         pairs = list(zip(cuts[:-1], cuts[1:]))
         yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]], pa.int64()), pa.array([doc[a:b].tobytes() for a, b in pairs], pa.binary()),
-                                          pa.array([at[a:b].tobytes() for a, b in pairs], pa.binary())], ["part", "docs", "at"])
+                                          pa.array([window[a:b].tobytes() for a, b in pairs], pa.binary())], ["part", "docs", "windows"])
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each document of a part, with all its places."""
-    docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    """One row for each document of a part, with all its repeated windows."""
+    docs, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for batch in batches:
         docs += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
-        places += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)]
-    doc, at = np.concatenate(docs), np.concatenate(places)
+        windows += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
+    doc, window = np.concatenate(docs), np.concatenate(windows)
     order = np.argsort(doc, kind="stable")
-    doc, at = doc[order], at[order]
+    doc, window = doc[order], window[order]
     first = np.ones(len(doc), dtype=bool)
     first[1:] = doc[1:] != doc[:-1]
     cuts = np.append(np.flatnonzero(first), len(doc))
-    yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]], pa.int64()), pa.array([at[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["doc_id", "places"])
+    yield pa.RecordBatch.from_arrays([pa.array(doc[cuts[:-1]], pa.int64()), pa.array([window[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["doc_id", "windows"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in slices(batch.column(1)):
             words = split_words(batch.column(1).slice(a, b - a), SPACED)
-            places, kept, removed = batch.column(2).slice(a, b - a), [], []
+            known, kept, removed = batch.column(2).slice(a, b - a), [], []
             for k, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
                 keep = np.ones(end - first, dtype=bool)
-                if places[k].is_valid:
+                if known[k].is_valid:
                     window = sequence_hashes(words.hashes[first:end], width)
-                    known = np.frombuffer(places[k].as_buffer(), np.int32)
                     edge = np.zeros(end - first + 1, np.int64)
-                    repeated = np.flatnonzero(np.isin(window, window[known]))  # also where the same document has it again
+                    repeated = np.flatnonzero(np.isin(window, np.frombuffer(known[k].as_buffer(), np.uint64)))
                     edge[repeated] += 1
                     edge[repeated + width] -= 1
                     keep = np.cumsum(edge)[:-1] == 0
@@ -234,7 +232,8 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, run: int = RUN, doc_id:
 
     A word goes if it lies in a window of ``width`` words that also occurs in a document with a smaller
     id.  Windows are judged on the texts as given.  Words stand between ASCII white space.  Null texts
-    have no words; documents without an id keep all words and take none from others.
+    have no words; documents without an id keep all words and take none from others.  Rows of one id take
+    nothing from each other.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     known = docs.where("doc_id is not null")
@@ -242,9 +241,9 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW, run: int = RUN, doc_id:
     bits = spark.sparkContext.broadcast(repeated_marks(known, width, run))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     picked = known.mapInArrow(partial(_pick, bits=bits, parts=parts, width=width, run=run),
-                              "part long, window binary, doc binary, at binary, later_doc binary, later_at binary")
-    places = picked.repartition(parts, "part").mapInArrow(partial(_resolve, parts=parts), "part long, docs binary, at binary") \
-        .repartition(parts, "part").mapInArrow(_by_document, "doc_id long, places binary")
-    places = stored(places, "repeated-places")
-    return docs.join(places, "doc_id", "left").select("doc_id", "text", "places") \
+                              "part long, window binary, doc binary, later_window binary, later_doc binary")
+    repeated = picked.repartition(parts, "part").mapInArrow(partial(_resolve, parts=parts), "part long, docs binary, windows binary") \
+        .repartition(parts, "part").mapInArrow(_by_document, "doc_id long, windows binary")
+    repeated = stored(repeated, "repeated-windows")
+    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "windows") \
         .mapInArrow(partial(_remove, width=width), "doc_id long, n_words long, n_removed long, kept string")

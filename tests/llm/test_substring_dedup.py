@@ -60,3 +60,9 @@ def test_no_documents_and_no_ids(spark):
     assert remove_repeats(none).count() == 0
     docs = spark.createDataFrame([(None, "a " * 60), (4, "a " * 60), (None, None)], "doc_id long, text string")
     assert sorted((r.n_words, r.n_removed) for r in remove_repeats(docs).collect()) == [(0, 0), (60, 0), (60, 0)]
+
+
+def test_rows_of_one_id(spark):
+    passage = " ".join(f"w{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, passage), (2, "a b " * 30 + passage), (2, passage + " end"), (2, "short")], "doc_id long, text string")
+    assert sorted((r.n_words, r.n_removed) for r in remove_repeats(docs, 12, 4).collect()) == [(1, 0), (12, 0), (13, 12), (72, 12)]
