@@ -105,7 +105,14 @@ class Encoder:
         return out
 
 
+def _address(folder: str) -> str:
+    """The folder as Arrow names it; Hadoop calls the same object store s3a or s3n."""
+    scheme, sep, rest = folder.partition("://")
+    return f"s3://{rest}" if sep and scheme in ("s3a", "s3n") else folder
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    folder = _address(folder)
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 

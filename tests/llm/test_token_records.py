@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dropline.llm.queries import tokenizer_file
+from dropline.llm import token_records
 from dropline.llm.token_records import Encoder, read_records, write_records
 
 # Made-up texts with unusual white space, contractions, markers and very long words.
@@ -69,3 +70,8 @@ def test_empty_table(spark, tmp_path):
 def test_checksum_expression_matches_the_library(spark):
     data = struct.pack("<2I", 5, 70000)
     assert spark.range(1).select(F.crc32(F.lit(data))).first()[0] == zlib.crc32(data)
+
+
+def test_addresses_of_object_stores():
+    names = ["s3a://bucket/a", "s3n://bucket/a", "hdfs://host/a", "/s3a/a"]
+    assert [token_records._address(x) for x in names] == ["s3://bucket/a", "s3://bucket/a", "hdfs://host/a", "/s3a/a"]
