@@ -31,7 +31,7 @@ from dropline.llm.words import slices
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-_CACHE_LENGTH, _CACHE_PAIRS, _SLICE = 64, 1_000_000, 1 << 21
+_CACHE_LENGTH, _CACHE_PAIRS, _SLICE = 64, 500_000, 1 << 19
 _LOADED: dict[str, Vocabulary] = {}
 
 
@@ -41,7 +41,7 @@ class Vocabulary:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], merges: bool):
         self.pieces, self.byte_ids, self.merges = pieces, byte_ids, merges
         self.longest = max(map(len, pieces), default=1)
-        self.words = WordCache()
+        self.words = WordCache(200_000)
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @classmethod

@@ -78,7 +78,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``limit`` bytes; a longer text is a range of its own."""
+    """Row ranges of about ``limit`` bytes; a longer text is a range of its own.
+
+    Afterwards Arrow hands back what it no longer uses: Python workers outlive their tasks.
+    """
     if not len(texts):
         return
     _, at = text_bytes(texts)
@@ -87,6 +90,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         stop = max(begin + 1, int(np.searchsorted(at, at[begin] + limit, side="right")) - 1)
         yield begin, min(stop, len(texts))
         begin = stop
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, table: np.ndarray = SPACED, lower: bool = False) -> Words:
