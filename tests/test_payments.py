@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dropline.operators.records import byte_lines, parse_records
+from dropline.operators.records import byte_lines, parse_records, requests_behind
 from dropline.operators.rewrites import resubmitted_records
 from dropline.plans import payments
 from dropline.streaming import jobs
@@ -118,6 +118,57 @@ def test_requests_with_their_responses(spark, data_dir, folder):
     assert Counter((r.reference, bytes(r.request), None if r.response is None else (r.response_partition, r.response_offset, bytes(r.response))) for r in rows) == expected
 
 
+@FOLDERS
+def test_reply_files(spark, data_dir, folder, tmp_path):
+    requests, responses = exchange(data_dir, folder)
+    files = defaultdict(list)
+    for first, *_ in sorted(requests.values(), key=lambda m: (m[0]["msg_time"], m[0]["topic_partition"], m[0]["msg_offset"])):
+        if responses[reference(first["msg_value"])]:
+            files[first["msg_key"]].append(responses[reference(first["msg_value"])][-1]["msg_value"])
+    payments.write_reply_files(spark.read.parquet(os.path.join(data_dir, folder, "bank_exchange.parquet")), str(tmp_path / "out"))
+    loose = payments.reply_lines(spark, str(tmp_path / "out"), "unassigned").collect()
+    assert Counter(bytes(r.record) for r in loose) == Counter(files.pop(None, []))
+    rows = payments.reply_lines(spark, str(tmp_path / "out")).collect()
+    assert sorted((bytes(r.file_key), r.line_no, bytes(r.record)) for r in rows) == sorted((key, k, line) for key, lines in files.items() for k, line in enumerate(lines, 1))
+    for key, lines in files.items():
+        [written] = (tmp_path / "out" / "files" / f"file=0x{key.hex().upper()}").glob("part-*")
+        assert written.read_bytes() == b"".join(line + b"\n" for line in lines)
+
+
+def behind(messages):
+    """Every response without a reference compared with every request, byte by byte."""
+    places = [*range(1, 20), *range(21, 87)]
+    requests = {m["msg_value"] for m in messages if m["topic"] == "bank_outbound"}
+    found = {}
+    for m in messages:
+        if m["topic"] == "bank_responses" and not reference(m["msg_value"]):
+            fits = [r for r in requests if all(r[k:k + 1] == m["msg_value"][k:k + 1] for k in places if k < len(m["msg_value"]))]
+            found[m["topic_partition"], m["msg_offset"]] = len(fits), fits[0] if len(fits) == 1 else None
+    return found
+
+
+def behind_rows(df):
+    rows = df.collect()
+    found = {(r.topic_partition, r.msg_offset): (r.candidates, r.request and bytes(r.request)) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+@FOLDERS
+def test_requests_behind_responses_without_reference(spark, data_dir, folder):
+    assert behind_rows(payments.unreferenced_responses(spark, os.path.join(data_dir, folder))) == behind(table(data_dir, folder, "bank_exchange"))
+
+
+def test_responses_cut_short_anywhere(spark):
+    """Made-up messages: requests of several lengths, and a response cut at each length."""
+    sent = [b"D" + bytes([65 + k % 3]) * 18 + b"xy" + bytes([48 + k]) * (k * 10) for k in range(8)] + [b"", b"D"]
+    messages = [("bank_outbound", 0, k, v) for k, v in enumerate(sent)] + [("bank_responses", 1, n, (b"R" + sent[7][1:19] + b"xA" + sent[7][21:])[:n]) for n in range(92)]
+    df = spark.createDataFrame(messages, "topic string, topic_partition int, msg_offset long, msg_value binary")
+    names = ("topic", "topic_partition", "msg_offset", "msg_value")
+    assert behind_rows(requests_behind(df)) == behind([dict(zip(names, m)) for m in messages])
+    assert requests_behind(df.where("topic = 'bank_outbound'")).count() == 0
+
+
 @FOLDERS
 def test_changes_of_lines_between_versions(spark, data_dir, folder):
     zones = {r["zone"] for r in table(data_dir, folder, "ingest_routes") if r["replay_on_modify"]}
