@@ -65,6 +65,18 @@ def read_lines(spark: SparkSession, paths: str | list[str], whole_file_bytes: in
     return small.unionByName(_read_split_lines(spark, paths, size > F.lit(whole_file_bytes)))
 
 
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file_name, line_no, value) of UTF-8 text files, cut at line feeds only.
+
+    Unlike :func:`read_lines` nothing is taken for a line end or a mark but the line feed: carriage returns and a
+    byte order mark stay, and a final line feed is followed by one more, empty line.  So the values of a file joined
+    by line feeds are its text.  An empty file has no lines.  A file is read whole and must be smaller than 2 GB.
+    """
+    files = spark.read.format("binaryFile").load(paths).select(stored_name(F.col("_metadata.file_name")).alias("file_name"), "content")
+    return T.explode_lines(files, ["file_name"], F.split(F.col("content").cast("string"), "\n", -1), value="value") \
+        .select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "value")
+
+
 def _has_files_over(spark: SparkSession, paths: str | list[str], size: int) -> bool:
     """Whether any file under ``paths`` is larger than ``size``, from file metadata only.
 

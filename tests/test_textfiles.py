@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dropline.sources.textfiles import read_lines, stamp_text_lines
+from dropline.sources.textfiles import read_lines, read_text_lines, stamp_text_lines
 from helpers import header
 
 
@@ -68,3 +68,15 @@ def test_splits_that_change_after_the_job_is_built_lose_no_line(spark, tmp_path)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_texts_cut_at_line_feeds_are_restored(spark, tmp_path):
+    texts = {"cr.txt": "a\rb\r\nc", "end.txt": "a\n", "ends.txt": "\n\n", "mark.txt": "\ufeffa\nb", "empty.txt": "", "plain.txt": "one line", "a+b %.txt": "é\u2028x\x0by\n "}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows = read_text_lines(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.file_name, []).append(r.value)
+        assert r.line_no == len(found[r.file_name])
+    assert {name: "\n".join(lines) for name, lines in found.items()} == {name: text for name, text in texts.items() if text}
