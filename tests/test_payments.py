@@ -167,6 +167,18 @@ def test_responses_cut_short_anywhere(spark):
     names = ("topic", "topic_partition", "msg_offset", "msg_value")
     assert behind_rows(requests_behind(df)) == behind([dict(zip(names, m)) for m in messages])
     assert requests_behind(df.where("topic = 'bank_outbound'")).count() == 0
+    # Each request is compared at once, not by a copy for every length.
+    assert "Generate" not in requests_behind(df)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_with_highest_and_equal_bytes(spark):
+    """Made-up messages: bytes that sort last, requests that differ only where responses don't repeat them, nulls."""
+    sent = [b"D" + b"\xff" * 96, b"D" + b"\xff" * 95, b"D" + b"\xff" * 40, b"D\xfe" + b"\xff" * 95, b"D" + b"a" * 86 + b"0000000001", b"D" + b"a" * 86 + b"0000000002", b"D" + b"b" * 96]
+    got = [b"R" + bytes([c]) * n for c in b"\xff\xfea b" for n in (1, 30, 60, 86, 96)]
+    messages = [("bank_outbound", 0, k, v) for k, v in enumerate(sent)] + [("bank_responses", 0, k, v) for k, v in enumerate(got)]
+    names = ("topic", "topic_partition", "msg_offset", "msg_value")
+    df = spark.createDataFrame([*messages, ("bank_outbound", 0, 99, None)], "topic string, topic_partition int, msg_offset long, msg_value binary")
+    assert behind_rows(requests_behind(df)) == behind([dict(zip(names, m)) for m in messages])
 
 
 @FOLDERS
