@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: The account field of a record: up to ten bytes after the record type, at the start of a line or after a byte order mark.
 ACCOUNT = re.compile(rb"(\A(?:\xef\xbb\xbf)?[DR]|(?<=[\r\n])[DR])([^\r\n]{1,10})")
 HALF, ROUNDS = 10**5, 10
 
 
+@lru_cache(maxsize=4)
 def account_mask(secret: str) -> Callable[[bytes], bytes]:
     """A one-to-one mapping of ten-digit numbers to each other that only the ``secret`` reveals.
 
@@ -48,12 +49,10 @@ def mask_accounts(files: DataFrame, secret: str) -> DataFrame:
     """(file_id, content) of ``files`` with masked account numbers; null content stays null.
 
     The work is done in Python so that the secret travels inside the function: as part of an expression it would
-    show in query plans and event logs.
+    show in query plans and event logs.  Arrow would hand over thousands of files at once, whatever their size;
+    pickled rows come a hundred at a time.
     """
-    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = account_mask(secret)
-        for batch in batches:
-            contents = [c if c is None else masked_content(c, mask) for c in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(contents, pa.binary())], ["file_id", "content"])
+    def masked(content: bytes | None) -> bytes | None:
+        return None if content is None else masked_content(bytes(content), account_mask(secret))
 
-    return files.select("file_id", "content").mapInArrow(masked, "file_id long, content binary")
+    return files.select("file_id", F.udf(masked, "binary", useArrow=False)("content").alias("content"))

@@ -38,7 +38,10 @@ def test_odd_lines(spark):
     for content in (b"", b"D", b"D1", b"R123\r\nD0000000001", BOM + b"D0000000001\rR0000000001\n\nD00000x0001\xff9", b"\n" + BOM + b"D0000000001", b"DD0000000001\nX0000000001", b"D123456789\n0", b"R" + b"1" * 30):
         assert masked_content(content, mask) == by_line(content, mask)
     rows = spark.createDataFrame([(1, None), (2, b"")], "file_id long, content binary")
-    assert [tuple(r) for r in mask_accounts(rows, "x").orderBy("file_id").collect()] == [(1, None), (2, b"")]
+    masked = mask_accounts(rows, "x")
+    assert [tuple(r) for r in masked.orderBy("file_id").collect()] == [(1, None), (2, b"")]
+    # Files reach Python in small groups; Arrow would send thousands of them at once.
+    assert "BatchEvalPython" in masked._jdf.queryExecution().executedPlan().toString()
 
 
 def test_masks_differ_by_account_and_by_secret():
