@@ -1,12 +1,14 @@
 """The folder service over real folders that change between runs, against plain Python."""
 
 import os
+import tracemalloc
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dropline.operators import messages as M
-from dropline.streaming.service import folder_service, read_files, run_service
+from dropline.streaming.service import _read, folder_service, read_files, run_service
 
 from helpers import header, py_lines
 
@@ -121,3 +123,17 @@ def test_files_are_not_interleaved_within_a_partition(spark, tmp_path):
         assert len({file for file, _, _ in found}) == 1  # one task wrote the partition
         order = [(f, line) for _, f, line in found]
         assert order == [(f, line) for f in dict.fromkeys(f for f, _ in order) for line in range(1, 40)]
+
+
+def test_files_already_read_do_not_stay_in_memory(tmp_path):
+    """Forty made-up files of a megabyte, listed in one batch."""
+    for k in range(40):
+        (tmp_path / f"f{k}").write_bytes(b"x" * 1_000_000)
+    listed = pd.DataFrame({"dir_path": str(tmp_path), "file_name": [f"f{k}" for k in range(40)]})
+    tracemalloc.start()
+    try:
+        assert sum(len(rows.content[0]) for rows in _read(iter([listed]))) == 40_000_000
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 10_000_000
